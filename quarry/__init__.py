@@ -10,3 +10,15 @@ Sub-packages:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+except ImportError:
+    _cloudpickle = None
+
+if _cloudpickle is not None:
+    # ship this package's functions to Python workers by value, so executors only
+    # need pyspark, numpy and pandas installed, not this library
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
