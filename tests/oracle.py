@@ -22,6 +22,10 @@ def sf_dir(sf: str) -> str:
     return os.path.join(data_root(), f"sf{sf}")
 
 
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
