@@ -321,3 +321,44 @@ p AS (SELECT q.country, q.year, q.life_expectancy AS actual, t.life_expectancy A
       FROM h q JOIN h t ON q.split = 'test' AND t.split = 'train')
 SELECT country, year, actual, avg(tgt) FILTER (WHERE rn <= 5) AS prediction FROM p GROUP BY country, year, actual
 """
+
+
+ADABOOST_GRID = [(n, lr, depth) for n in (25, 50) for lr in (0.5, 1.0) for depth in (3, 5)]
+PARALLEL_FITS = 8
+
+
+def _adaboost_rmse(fit_rows: DataFrame, eval_rows: DataFrame, setting) -> float:
+    n, lr, depth = setting
+    trees, alphas = L.fit_adaboost_r2(fit_rows, "features", TARGET, n_estimators=n, learning_rate=lr,
+                                      max_depth=depth, seed=MODEL_SEED)
+    pred = L.predict_adaboost(eval_rows, trees, alphas, "features", ["country", "year"])
+    return _test_rmse(pred.join(eval_rows.select("country", "year", TARGET), ["country", "year"]))
+
+
+def adaboost_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold grid search of AdaBoost.R2 trees, refit of the best setting, and its test RMSE.
+
+    The 40 (setting, fold) fits are independent, so they are submitted from a small
+    thread pool and run as concurrent Spark jobs; each one's boosting rounds stay
+    sequential.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    health = _health(spark, data_dir)
+    folds = _assembled(_train_folds(health)).checkpoint(eager=True)
+    jobs = [(s, f) for s in ADABOOST_GRID for f in range(1, N_FOLDS + 1)]
+
+    def run(job):
+        setting, fold = job
+        return job, _adaboost_rmse(folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold), setting)
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        scores = dict(pool.map(run, jobs))
+    means = {s: sum(scores[(s, f)] for f in range(1, N_FOLDS + 1)) / N_FOLDS for s in ADABOOST_GRID}
+    best = min(ADABOOST_GRID, key=lambda s: (means[s], s))
+    assembled = _assembled(health)
+    test_rmse = _adaboost_rmse(assembled.where(F.col("split") == "train"), assembled.where(F.col("split") == "test"),
+                               best)
+    return spark.createDataFrame([(best[0], float(best[1]), best[2], float(means[best]), float(test_rmse))],
+                                 "n_estimators int, learning_rate double, max_depth int, mean_valid_rmse double, "
+                                 "test_rmse double")
