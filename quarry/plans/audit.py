@@ -58,7 +58,7 @@ def gradient_vog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select(*_AUDIT_COLS)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results as DuckDB SQL
 
 def _rank_sql(source: str, group: str, extra: str = "") -> str:
     return f"""

@@ -150,7 +150,7 @@ def caption_words_clean(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("record_no", clean_words(F.col("title")).alias("words")))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results as DuckDB SQL
 
 TOKEN_RE = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
 

@@ -282,7 +282,7 @@ def tree_depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.createDataFrame(rows, "max_depth int, fold int, train_rmse double, valid_rmse double")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results as DuckDB SQL
 
 _NOTE_SPLIT = """(SELECT *, ('0x' || substr(md5('0:' || note_id), 1, 8))::BIGINT AS h,
     CASE WHEN ('0x' || substr(md5('0:' || note_id), 1, 8))::BIGINT < 0.8 * 4294967296 THEN 'train' ELSE 'test' END
