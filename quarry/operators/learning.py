@@ -225,26 +225,27 @@ def fit_adaboost_r2(df: DataFrame, features_col: str, label: str, n_estimators:
                     learning_rate: float = 1.0, max_depth: int = 3, seed: int = 0):
     """AdaBoost.R2 (Drucker 1997) over MLlib regression trees with linear loss.
 
-    Sample weights are a column that each round rescales with one aggregation; returns
+    Sample weights are a column. Each round fits a weighted tree, then one aggregation
+    gives the largest error D, the weight total and the weighted error sum, from which
+    the average loss ``sum(w e) / (D sum(w))`` follows. Tree fits do not depend on the
+    weights' scale, so weights are renormalised only every few rounds. Returns
     ``(trees, estimator_weights)``.
     """
     from pyspark.ml.regression import DecisionTreeRegressor
 
     data = df.select(features_col, label).withColumn("_w", F.lit(1.0)).checkpoint(eager=True)
-    n = data.count()
-    data = data.withColumn("_w", F.lit(1.0 / max(n, 1)))
     trees, alphas = [], []
     for m in range(n_estimators):
         model = DecisionTreeRegressor(featuresCol=features_col, labelCol=label, weightCol="_w",
                                       maxDepth=max_depth, seed=seed + m).fit(data)
-        pred = model.transform(data).withColumn("_e", F.abs(F.col(label) - F.col("prediction")))
-        stats = pred.agg(F.max("_e").alias("d"), F.sum("_w").alias("sw")).first()
+        scored = model.transform(data).withColumn("_e", F.abs(F.col(label) - F.col("prediction")))
+        stats = scored.agg(F.max("_e").alias("d"), F.sum("_w").alias("sw"),
+                           F.sum(F.col("_w") * F.col("_e")).alias("swe")).first()
         if not stats["d"]:
             trees.append(model)
             alphas.append(1.0)
             break
-        scored = pred.withColumn("_l", F.col("_e") / F.lit(stats["d"]))
-        avg_loss = scored.agg((F.sum(F.col("_w") * F.col("_l")) / F.lit(stats["sw"])).alias("l")).first()["l"]
+        avg_loss = stats["swe"] / (stats["d"] * stats["sw"])
         if avg_loss >= 0.5:
             if not trees:
                 trees.append(model)
@@ -252,28 +253,31 @@ def fit_adaboost_r2(df: DataFrame, features_col: str, label: str, n_estimators:
             break
         beta = avg_loss / (1.0 - avg_loss)
         trees.append(model)
-        alphas.append(learning_rate * math.log(1.0 / beta) if beta > 0 else 1.0)
         if beta <= 0:
+            alphas.append(1.0)
             break
-        data = (scored.withColumn("_w", F.col("_w") * F.pow(F.lit(beta), F.lit(learning_rate) * (1 - F.col("_l"))))
-                .select(features_col, label, "_w"))
-        total = data.agg(F.sum("_w")).first()[0]
-        data = data.withColumn("_w", F.col("_w") / F.lit(total)).checkpoint(eager=True)
+        alphas.append(learning_rate * math.log(1.0 / beta))
+        scale = 1.0 / stats["sw"] if m % 10 == 9 else 1.0
+        data = (scored.withColumn("_w", F.col("_w") * F.lit(scale) * F.pow(
+            F.lit(beta), F.lit(learning_rate) * (1 - F.col("_e") / F.lit(stats["d"]))))
+            .select(features_col, label, "_w").checkpoint(eager=True))
     return trees, alphas
 
 
 def predict_adaboost(df: DataFrame, trees, alphas, features_col: str, key: Sequence[str]) -> DataFrame:
-    """Weighted median of the trees' predictions (estimator weights ``alphas``) per row."""
-    preds = None
-    for i, (tree, a) in enumerate(zip(trees, alphas)):
-        p = tree.transform(df.select(*key, features_col)).select(
-            *key, F.struct(F.col("prediction").alias("p"), F.lit(float(a)).alias("a")).alias(f"_p{i}"))
-        preds = p if preds is None else preds.join(p, list(key))
-    arr = F.array_sort(F.array(*[F.col(f"_p{i}") for i in range(len(trees))]))
+    """Weighted median of the trees' predictions (estimator weights ``alphas``) per row.
+
+    All trees are applied in one chain of narrow ``transform`` steps over the same rows.
+    """
+    scored = df.select(*key, features_col)
+    for i, tree in enumerate(trees):
+        scored = tree.copy().setPredictionCol(f"_p{i}").transform(scored)
+    arr = F.array_sort(F.array(*[F.struct(F.col(f"_p{i}").alias("p"), F.lit(float(a)).alias("a"))
+                                 for i, a in enumerate(alphas)]))
     total = float(sum(alphas))
     # the first prediction, in sorted order, whose cumulative weight reaches half the total
     cum = F.transform(arr, lambda s, i: F.struct(
         s["p"].alias("p"),
         F.aggregate(F.slice(arr, 1, i + 1), F.lit(0.0), lambda acc, x: acc + x["a"]).alias("c")))
     median = F.filter(cum, lambda s: s["c"] >= F.lit(0.5 * total))[0]["p"]
-    return preds.select(*key, median.alias("prediction"))
+    return scored.select(*key, median.alias("prediction"))
