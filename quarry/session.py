@@ -40,17 +40,35 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "qua
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure the session has a checkpoint folder and return it.
+
+    The folder named by ``spark.checkpoint.dir`` is used when set. Only a local session
+    without one gets a fresh temporary folder; on a cluster the setting must name a
+    folder every executor can reach (HDFS, S3, a shared mount).
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get(CHECKPOINT_KEY, None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="quarry-ckpt-")
+        spark.conf.set(CHECKPOINT_KEY, root)
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut lineage there and streaming jobs keep their progress there, so
     it must be reachable from every executor (HDFS, S3, a shared mount).
     """
+    ensure_checkpoint_dir(spark)
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quarry.session import ensure_checkpoint_dir
+
 _NODE_REF = T.StructType([T.StructField("ref", T.LongType())])
 _TAG = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
 
@@ -148,7 +150,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    Every job reads through here, so this is also where a session without a checkpoint
+    folder gets one (see :func:`quarry.session.ensure_checkpoint_dir`).
+    """
+    ensure_checkpoint_dir(spark)
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
