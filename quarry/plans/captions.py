@@ -27,8 +27,8 @@ def catalog_sample_per_category(spark: SparkSession, data_dir: str, out_dir: str
     sample = C.sample_per_category(_records(spark, data_dir)).select(
         "category", "position", "record_no", "product_id", "title", "file_name")
     if out_dir:
-        sample.orderBy("category", "position").write.mode("overwrite").json(f"{out_dir}/sample")
-        C.sample_positions(spark).orderBy("position").coalesce(1).write.mode("overwrite").json(
+        sample.orderBy("category", "position").write.json(f"{out_dir}/sample")
+        C.sample_positions(spark).orderBy("position").coalesce(1).write.json(
             f"{out_dir}/positions")
     return sample
 

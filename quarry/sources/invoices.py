@@ -45,8 +45,8 @@ INGEST_COLUMNS = ["line_no", "invoice", "stock_code", "description", "quantity",
 def write_ingest(typed: DataFrame, out_dir: str) -> None:
     """Write the typed table and, separately, the quarantined bad lines with their raw values."""
     typed = typed.persist()
-    typed.select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/invoice_lines_typed")
+    typed.select(*INGEST_COLUMNS).write.parquet(f"{out_dir}/invoice_lines_typed")
     (typed.where("_bad")
      .select("line_no", "invoice", "stock_code", "_raw_invoice_date", "_raw_customer_id", "_reason")
-     .write.mode("overwrite").parquet(f"{out_dir}/invoice_lines_quarantine"))
+     .write.parquet(f"{out_dir}/invoice_lines_quarantine"))
     typed.unpersist()

@@ -9,6 +9,8 @@ losing or double-counting rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ STEP_SCHEMA = "run_id string, phase string, epoch int, step int, line_no long, l
 SUMMARY_SCHEMA = ("run_id string, phase string, epoch int, n_steps long, mean_loss double, "
                   "mean_perplexity double")
 ROUTE_SCHEMA = ("from_node long, to_node long, status string, hops int, distance_mm long, path string, "
-                "batch long")
+                "batch long, attempt string")
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -102,8 +104,8 @@ def route_requests_stream(spark: SparkSession, source_dir: str, nodes: DataFrame
     The graph's search segments are built once and reused by every batch. A batch
     parses its lines (malformed ones go to a quarantine), keeps the distinct valid
     requests not answered by an earlier batch, solves only those, and stores the
-    answers under its batch id, so a replayed batch replaces its own answers and never
-    duplicates another's.
+    answers in a new attempt folder under its batch id; a replayed batch adds an
+    identical attempt, and reads keep one answer per request.
     """
     state_dir = state_dir or scratch_path(spark, "route-requests-stream")
     results, quarantine = f"{state_dir}/routes", f"{state_dir}/malformed"
@@ -115,24 +117,25 @@ def route_requests_stream(spark: SparkSession, source_dir: str, nodes: DataFrame
         session = batch.sparkSession
         parsed = G.parse_requests(batch).persist()
         (batch.join(parsed.where(F.col("status") == "malformed").select("line_no"), "line_no", "left_semi")
-         .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+         .write.parquet(f"{quarantine}/batch={batch_id}/attempt={uuid.uuid4().hex}"))
         earlier = _routes_before(session, results, batch_id)
         pending = G.distinct_requests(parsed).join(earlier.select("from_node", "to_node"),
                                                    ["from_node", "to_node"], "left_anti").checkpoint(eager=True)
         if not pending.isEmpty():
             routed = G.route(pending, points, None, "distance", max_hops, segments=segments)
-            routed.write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
+            routed.write.parquet(f"{results}/batch={batch_id}/attempt={uuid.uuid4().hex}")
         parsed.unpersist()
 
     _run(lines.writeStream.foreachBatch(answer), f"{state_dir}/checkpoint")
-    return _all_routes(spark, results).drop("batch")
+    return _all_routes(spark, results).drop("batch", "attempt")
 
 
 def _all_routes(spark: SparkSession, results: str) -> DataFrame:
     fs, root = V._fs(spark, results)
     if not fs.exists(root):
         return spark.createDataFrame([], ROUTE_SCHEMA)
-    return spark.read.schema(ROUTE_SCHEMA).parquet(results)
+    # a replayed batch may have left a second, identical attempt: answers are unique per request
+    return spark.read.schema(ROUTE_SCHEMA).parquet(results).dropDuplicates(["from_node", "to_node"])
 
 
 def _routes_before(spark: SparkSession, results: str, batch_id: int) -> DataFrame:

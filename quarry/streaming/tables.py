@@ -1,13 +1,17 @@
 """A versioned Parquet table for streaming upserts without a table format.
 
-Each micro-batch writes the whole merged table to ``<path>/v=<batch id>``. A replayed
-batch (after a restart) rewrites the same version from the same predecessor, so the
-result is idempotent, and readers always take the newest complete version. With a
+Each micro-batch writes the whole merged table to a new folder
+``<path>/v=<batch id>.<attempt>``. A replayed batch (after a restart) writes another
+attempt of the same version from the same predecessor, so all committed attempts of a
+version hold the same rows; readers take the newest version and any committed attempt
+of it. Nothing is ever overwritten or deleted. With a
 table format such as Delta or Iceberg on the classpath the same job would use MERGE.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,17 +21,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions (folders holding a _SUCCESS marker), ascending."""
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """Version -> one committed attempt folder (holding a _SUCCESS marker)."""
     fs, root = _fs(spark, path)
     if not fs.exists(root):
-        return []
-    found = []
+        return {}
+    found: dict[int, str] = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+            version = int(name[2:].split(".", 1)[0])
+            found[version] = max(found.get(version, name), name)
+    return found
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions, ascending."""
+    return sorted(_committed(spark, path))
 
 
 def latest_before(spark: SparkSession, path: str, version: int) -> int | None:
@@ -36,7 +46,7 @@ def latest_before(spark: SparkSession, path: str, version: int) -> int | None:
 
 
 def read_version(spark: SparkSession, path: str, version: int, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{path}/v={version}")
+    return spark.read.schema(schema).parquet(f"{path}/{_committed(spark, path)[version]}")
 
 
 def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -54,7 +64,7 @@ def previous_or_empty(spark: SparkSession, path: str, version: int, schema: str)
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/v={version}")
+    df.write.parquet(f"{path}/v={version}.{uuid.uuid4().hex}")
 
 
 def upsert(spark: SparkSession, path: str, version: int, updates: DataFrame, keys: list[str],
