@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 from quarry.operators import runs as R
-from quarry.session import scratch_path
+from quarry.session import conf_overrides, scratch_path
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming import tables as V
 
@@ -36,9 +36,17 @@ def table_stream(spark: SparkSession, source_dir: str, table: str, files_per_bat
             .parquet(source_dir))
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(query_builder, checkpoint: str, spark: SparkSession, state_partitions: int | None = None) -> None:
+    """Run a query until the available input is processed.
+
+    A stateful query keeps one state store per shuffle partition, and the count is
+    fixed in the checkpoint at the first start, so it is set here to the cluster's
+    parallelism (or ``state_partitions``) rather than inherited from batch settings.
+    """
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    with conf_overrides(spark, {"spark.sql.shuffle.partitions": str(parts)}):
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -61,7 +69,7 @@ def item_dictionary_stream(spark: SparkSession, source_dir: str, state_dir: str
     def merge(batch: DataFrame, batch_id: int) -> None:
         V.upsert(batch.sparkSession, table, batch_id, batch, ["stock_code"], DICTIONARY_SCHEMA)
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(merge), f"{state_dir}/checkpoint")
+    _run(latest.writeStream.outputMode("update").foreachBatch(merge), f"{state_dir}/checkpoint", spark)
     return V.read_latest(spark, table, DICTIONARY_SCHEMA).select("stock_code", "description")
 
 
@@ -92,7 +100,7 @@ def epoch_metrics_stream(spark: SparkSession, source_dir: str, state_dir: str |
                       F.avg("perplexity").alias("mean_perplexity")))
         V.upsert(session, summary_table, batch_id, fresh, keys, SUMMARY_SCHEMA)
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(merge), f"{state_dir}/checkpoint")
+    _run(latest.writeStream.outputMode("update").foreachBatch(merge), f"{state_dir}/checkpoint", spark)
     return V.read_latest(spark, summary_table, SUMMARY_SCHEMA)
 
 
@@ -126,7 +134,7 @@ def route_requests_stream(spark: SparkSession, source_dir: str, nodes: DataFrame
             routed.write.parquet(f"{results}/batch={batch_id}/attempt={uuid.uuid4().hex}")
         parsed.unpersist()
 
-    _run(lines.writeStream.foreachBatch(answer), f"{state_dir}/checkpoint")
+    _run(lines.writeStream.foreachBatch(answer), f"{state_dir}/checkpoint", spark)
     return _all_routes(spark, results).drop("batch", "attempt")
 
 
