@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from quarry.session import scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.corpus import LOWER, UPPER, read, stored
+from quarry.llm.corpus import read, stored
 
 #: A part of an expression that would lead to more alternatives counts as unknown; the query only gets weaker.
 MAX_ALTERNATIVES = 64
@@ -55,7 +55,8 @@ def trigram_query(pattern: str) -> list[set[str]]:
     An empty list means that some match needs no trigram, so the rule must scan everything.
     """
     alternatives = _literals(regex_parser.parse(pattern), [("",)])
-    sets = [{run[k : k + 3].lower() for run in runs for k in range(len(run) - 2)} for runs in alternatives]
+    # trigrams side by side, and the last one, cover a literal; those between add cost and hardly any selectivity
+    sets = [{run[k : k + 3].lower() for run in runs if len(run) > 2 for k in (*range(0, len(run) - 2, 3), len(run) - 3)} for runs in alternatives]
     if not all(sets):
         return []
     return [set(s) for s in sorted({frozenset(s) for s in sets}, key=sorted) if not any(other < s for other in sets)]
@@ -73,7 +74,7 @@ def _literals(parts, heads: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
             heads = _literals(value[-1], heads)
         elif kind is ops.BRANCH:
             heads = [h for branch in value[1] for h in _literals(branch, heads)]
-        elif kind in (ops.MAX_REPEAT, ops.MIN_REPEAT) and value[:2] == (0, 1):
+        elif kind in (ops.MAX_REPEAT, ops.MIN_REPEAT) and value[:2] == (0, 1) and value[2][0][0] is ops.LITERAL:
             heads = heads + _literals(value[2], heads)
         elif kind in (ops.MAX_REPEAT, ops.MIN_REPEAT) and value[0] > 0:
             heads = [(*runs, "") for runs in _literals(value[2], heads)]
@@ -114,8 +115,8 @@ def candidates(texts: DataFrame, rules: dict[int, list[set[str]]]) -> DataFrame:
     """
     spark = texts.sparkSession
     wanted = sorted({t for query in rules.values() for trigrams in query for t in trigrams})
-    lowered = F.translate(F.col("text"), UPPER, LOWER)
-    held = F.filter(F.array(*[F.when(lowered.contains(t), F.lit(t)) for t in wanted]), lambda t: t.isNotNull())
+    # the one-element array makes Spark lower-case each text once, not once per trigram
+    held = F.transform(F.array(F.lower("text")), lambda text: F.filter(F.array(*map(F.lit, wanted)), lambda t: F.contains(text, t)))[0]
     postings = texts.select("key", F.explode(held).alias("trigram")).distinct()
     clauses = [(r, c, len(trigrams), t) for r, query in rules.items() for c, trigrams in enumerate(query) for t in sorted(trigrams)]
     needed = spark.createDataFrame(clauses, "rule int, clause int, needs int, trigram string")
