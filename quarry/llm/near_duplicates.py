@@ -13,12 +13,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.corpus import WordHasher, mix, read, shingles, stored, text_key
 
@@ -34,12 +36,18 @@ ESTIMATE_MARGIN = 0.075
 _FACTORS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
+#: What a comparison needs of a set, as fixed-length bytes.
+MEMBER = np.dtype([("key", "V16"), ("sketch", np.uint64, SKETCH_BITS // 64), ("bands", np.int64, BANDS)])
+#: Buckets are compared in blocks of about this many members, so that no task holds a whole bucket.
+BLOCK = 1024
+
+
 def min_hashes(members: np.ndarray) -> np.ndarray:
     """The smallest of each of SAMPLES hash functions over a set of 64-bit shingle hashes."""
     short = (members >> np.uint64(32)).astype(np.uint32)
     best = np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
-    for k in range(0, len(short), 1024):  # long texts in pieces that fit the processor's cache
-        np.minimum(best, np.multiply.outer(_FACTORS, short[k : k + 1024]).min(axis=1), out=best)
+    for k in range(0, len(short), 128):  # in pieces that fit the processor's cache
+        np.minimum(best, (short[k : k + 128, None] * _FACTORS).min(axis=0), out=best)
     return best
 
 
@@ -52,22 +60,28 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Bitmap (as 64-bit integers) in which each numbered sample flips one bit."""
+    """Bitmap in which each numbered sample flips one bit."""
     places = mix(samples.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) % np.uint64(SKETCH_BITS)
     odd = (np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.int64)
+    return np.packbits(odd).view(np.uint64)
+
+
+@F.pandas_udf(T.IntegerType())
+def differing_bits(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Number of bits in which two odd sketches differ."""
+    if not len(a):
+        return pd.Series([], dtype="int32")
+    x, y = (np.frombuffer(b"".join(s), MEMBER)["sketch"] for s in (a, b))
+    return pd.Series(np.bitwise_count(x ^ y).sum(axis=1).astype("int32"))
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Similarity of two sets from their odd sketches."""
-    differing = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    share = F.least(1.0 - 2.0 * differing / SKETCH_BITS, F.lit(1.0))
-    flips = F.when(share > 0, -F.log(share) * (SKETCH_BITS / 2)).otherwise(F.lit(2.0 * SAMPLES))
-    return 1.0 - flips / (2.0 * SAMPLES)
+def most_differing_bits(similarity: float) -> int:
+    """Expected differing bits of two sets of this similarity: each sample that differs flips two bits."""
+    return int(SKETCH_BITS / 2 * (1 - math.exp(-2 * 2 * SAMPLES * (1 - similarity) / SKETCH_BITS)))
 
 
 def signatures(texts: DataFrame) -> DataFrame:
-    """``texts`` (doc_id, text_key, text) with set size, set key (16 bytes), band keys and sketch instead of the text."""
+    """``texts`` (doc_id, text_key, text) with set size, set key (16 bytes), band keys and MEMBER bytes instead of the text."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHasher()
         for batch in batches:
@@ -77,13 +91,14 @@ def signatures(texts: DataFrame) -> DataFrame:
                 if len(members):
                     samples = min_hashes(members)
                     key = np.array([len(members) + int(members.sum()), np.bitwise_xor.reduce(mix(members + np.uint64(1)))], np.uint64)
-                    rows.append((len(members), key.tobytes(), band_keys(samples), odd_sketch(samples)))
+                    member = np.array([(key.tobytes(), odd_sketch(samples), band_keys(samples))], MEMBER)
+                    rows.append((len(members), key.tobytes(), member["bands"][0], member.tobytes()))
                 else:
                     rows.append((0, None, None, None))
-            signed = pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "sketch"])
+            signed = pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "member"])
             yield pd.concat([batch[["doc_id", "text_key"]].reset_index(drop=True), signed], axis=1)
 
-    return texts.mapInPandas(sign, "doc_id long, text_key binary, n_shingles long, set_key binary, bands array<long>, sketch array<long>")
+    return texts.mapInPandas(sign, "doc_id long, text_key binary, n_shingles long, set_key binary, bands array<long>, member binary")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -104,6 +119,36 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
     return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def blocks(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Members of each band's bucket, gathered in lists of about BLOCK."""
+    block = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("met") / BLOCK)).alias("block")
+    return (rows.select("set_key", "band", "component", block).join(members, "set_key").groupBy("band", "block")
+            .agg(F.collect_list(F.concat("member", "component")).alias(name)).drop("block"))
+
+
+def unlinked_pairs(left: DataFrame, right: DataFrame, allowed: int) -> DataFrame:
+    """Pairs of different components whose sketches differ in at most ``allowed`` bits.
+
+    A pair is reported by the first band in which it meets only.
+    """
+    labelled = np.dtype([("member", MEMBER), ("component", "V16")])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for band, a, b in zip(batch["band"], batch["a"], batch["b"]):
+                a, b = (np.frombuffer(b"".join(m), labelled) for m in (a, b))
+                found = []
+                for k, one in enumerate(a):
+                    near = np.bitwise_count(b["member"]["sketch"] ^ one["member"]["sketch"]).sum(axis=1) <= allowed
+                    near = np.flatnonzero(near & (b["component"] != one["component"]))
+                    same = b["member"]["bands"][near] == one["member"]["bands"]
+                    first = one["member"]["bands"][same.argmax(axis=1)] == band
+                    found += [(one["member"]["key"].tobytes(), b["member"]["key"][j].tobytes()) for j in near[first]]
+                yield pd.DataFrame([(min(p), max(p)) for p in found], columns=["a", "b"])
+
+    return left.join(right, "band").mapInPandas(compare, "a binary, b binary").distinct()
+
+
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(``set_key``, ``component``) with the smallest set key that links reach from each node."""
     links = stored(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), "copy-links")
@@ -133,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
     signed = stored(signatures(texts), "copy-signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.min(F.struct("text_key", "bands", "sketch")).alias("s")).select("set_key", "first_id", "s.*"), "copy-classes")
+        F.min("doc_id").alias("first_id"), F.min(F.struct("text_key", "bands", "member")).alias("s")).select("set_key", "first_id", "s.*"), "copy-classes")
 
     banded = classes.select("set_key", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("met")).where("met > 1")
@@ -141,27 +186,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     weights = buckets.groupBy("set_key").agg(F.sum("met").alias("weight"))
     hubs = buckets.join(weights, "set_key").groupBy("band").agg(F.max(F.struct("weight", "set_key"))["set_key"].alias("hub"))
     hubs = stored(hubs, "copy-hubs")
-    sketches = classes.select("set_key", "sketch")
+    members = classes.select("set_key", "member")
 
+    allowed = most_differing_bits(PERCENT / 100 - ESTIMATE_MARGIN)
     to_hub = (buckets.join(hubs, "band").where("set_key != hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
-              .join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
-              .withColumn("similarity", estimated_similarity(F.col("x"), F.col("y")))
-              .where(F.col("similarity") >= PERCENT / 100 - ESTIMATE_MARGIN)
-              .groupBy("a").agg(F.max(F.struct("similarity", "b"))["b"].alias("b")))
+              .join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b")
+              .withColumn("differing", differing_bits(F.col("x"), F.col("y"))).where(F.col("differing") <= allowed)
+              .groupBy("a").agg(F.min(F.struct("differing", "b"))["b"].alias("b")))
     hub_links = stored(confirmed(stored(to_hub, "copy-pairs"), classes, texts), "copy-links")
     groups = stored(components(classes.select("set_key"), hub_links), "copy-groups")
 
+    # what the hubs left apart, in blocks of a bucket
     labelled = buckets.join(groups, "set_key")
-    main = labelled.join(hubs.join(groups.toDF("hub", "hub_component"), "hub"), "band")
-    outside = (main.where("component != hub_component").select("band", F.col("set_key").alias("a"), F.col("component").alias("ca"))
-               .join(classes.select(F.col("set_key").alias("a"), F.col("sketch").alias("x"), F.col("bands").alias("bx")), "a"))
-    inside = (labelled.join(outside.select("band").distinct(), "band", "left_semi").select("band", F.col("set_key").alias("b"), F.col("component").alias("cb"))
-              .join(classes.select(F.col("set_key").alias("b"), F.col("sketch").alias("y"), F.col("bands").alias("by")), "b"))
-    # a pair is reported by the first band key it shares only
-    first_shared = F.array_min(F.array_intersect("bx", "by")) == outside["band"]
-    close = estimated_similarity(F.col("x"), F.col("y")) >= PERCENT / 100 - ESTIMATE_MARGIN
-    rest = outside.join(inside, (outside["band"] == inside["band"]) & (F.col("ca") != F.col("cb")) & close & first_shared).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    main = labelled.join(hubs.join(groups.toDF("hub", "hub_component"), "hub").drop("hub"), "band")
+    apart = stored(main.where("component != hub_component").select("set_key", "component", "band", "met"), "copy-apart")
+    around = labelled.join(apart.select("band").distinct(), "band", "left_semi")
+    rest = unlinked_pairs(blocks(apart, members, "a"), blocks(around, members, "b"), allowed)
     links = hub_links.union(confirmed(stored(rest, "copy-pairs"), classes, texts))
 
     grouped = components(classes.select("set_key"), links).join(classes.select("set_key", "first_id"), "set_key")
