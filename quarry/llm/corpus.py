@@ -82,6 +82,7 @@ class WordHasher:
 
     A word's hash is a polynomial over its bytes, read off one running sum over the whole
     text, so the cost is a few vectorised passes per text and no Python work per word.
+    ``lengths`` holds the bytes of each word of the last text.
     """
 
     def __init__(self) -> None:
@@ -95,6 +96,7 @@ class WordHasher:
     def __call__(self, text: str | None) -> np.ndarray:
         raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
         if not len(raw):
+            self.lengths = np.empty(0, np.int64)
             return np.empty(0, np.uint64)
         if len(raw) > len(self.up):
             self._grow(1 << len(raw).bit_length())
@@ -102,6 +104,7 @@ class WordHasher:
         space[1:-1] = _IS_SPACE[raw]
         edges = np.flatnonzero(space[1:] != space[:-1])
         starts, ends = edges[::2], edges[1::2]
+        self.lengths = ends - starts
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(_LETTER_CODES[raw] * self.up[: len(raw)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * self.down[starts])
