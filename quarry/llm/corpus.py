@@ -59,6 +59,11 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
+def row_key(doc_id: Column, key: Column) -> Column:
+    """Key of a document row from its id (may be null) and its text's key; equal rows share it."""
+    return F.unhex(F.md5(F.concat(F.coalesce(doc_id.cast("string"), F.lit("-")), F.lit(":"), F.hex(key)).cast("binary")))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(33))

@@ -170,8 +170,9 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of near-duplicate documents.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``text_key`` (md5 of the text), ``n_shingles``
-    and ``component_id``, the smallest id of the group. Texts without words (also null) are
+    Returns one row per row of ``docs``: ``doc_id``, ``text_key`` (md5 of the text), ``n_shingles``,
+    ``component_id``, the smallest id of the group, and ``group_key``, which names the group also
+    where ids are null or repeated (null for texts without words). Texts without words (also null) are
     linked with nothing and keep their own id. Null ids count only where a group has no other.
     Repeated rows are equal sets, so they share a group. An empty table gives an empty result.
     """
@@ -206,9 +207,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     grouped = components(classes.select("set_key"), links).join(classes.select("set_key", "first_id"), "set_key")
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("set_key", "component_id")
+    named = grouped.join(smallest, "component").select("set_key", "component_id", F.col("component").alias("group_key"))
     return signed.join(named, "set_key", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "group_key")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
