@@ -106,10 +106,12 @@ def fit_logistic_gd(df: DataFrame, features: Sequence[str], label: str, lr: floa
     return w
 
 
-def log_loss(score: Column, label: Column) -> Column:
-    """Per-row binary cross-entropy ``-(y ln s + (1 - y) ln(1 - s))``."""
-    y = label.cast("double")
-    return -(y * F.log(score) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - score))
+def log_loss(logit: Column, label: Column) -> Column:
+    """Per-row binary cross-entropy ``-(y ln s + (1 - y) ln(1 - s))`` of the score ``s = 1 / (1 + exp(-logit))``.
+
+    Written in terms of the logit, it stays finite where the score rounds to 0 or 1.
+    """
+    return F.greatest(logit, F.lit(0.0)) - label.cast("double") * logit + F.log1p(F.exp(-F.abs(logit)))
 
 
 def binary_f1(pred: Column, label: Column) -> Column:
@@ -137,7 +139,7 @@ def _sq_distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
 
 def knn_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int,
                    qkey: Sequence[str], tkey: Sequence[str], target: str, group: Sequence[str] = (),
-                   exact: bool = True, start_rows_per_band: int = 32, max_rounds: int = 30) -> DataFrame:
+                   exact: bool = True, start_rows_per_band: int = 32) -> DataFrame:
     """The ``k`` nearest training rows of every query (Euclidean, ties by ``tkey``), per ``group``.
 
     Candidates come from a band join on the distance to a pivot (the training mean):
@@ -165,8 +167,8 @@ def knn_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[str]
     width = spread * max(start_rows_per_band, 2 * k) / max(n_train, 1) or 1.0
     pending = q.persist()
     settled = []
-    for round_no in range(max_rounds):
-        last = not exact or round_no == max_rounds - 1
+    last = not exact
+    while True:
         qb = pending.withColumn("_band", F.explode(F.sequence(
             F.floor(F.col("_key") / width).cast("long") - 1, F.floor(F.col("_key") / width).cast("long") + 1)))
         tb = t.withColumn("_band", F.floor(F.col("_key") / width).cast("long"))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 SALT_BUCKETS = 64
 
 
@@ -29,7 +31,9 @@ def dense_ids(df: DataFrame, order_by: list[str], group: list[str] | None = None
     spark = df.sparkSession
     if n_ranges is None:
         n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_ranges, *keys).withColumn("_range", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    # stored once: counts and numbers must see the same ranges, and sampling may draw them differently each time
+    ranged = df.repartitionByRange(n_ranges, *keys).withColumn("_range", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_range", *group).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group).orderBy("_range")
     offsets = counts.select("_range", *group,
@@ -37,8 +41,7 @@ def dense_ids(df: DataFrame, order_by: list[str], group: list[str] | None = None
                                        F.lit(0)).alias("_offset"))
     local = Window.partitionBy("_range", *group).orderBy(*order_by)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
-    # offsets hold one row per (range, group): bounded by the number of ranges times groups
-    joined = numbered.join(F.broadcast(offsets), ["_range", *group])
+    joined = numbered.join(offsets, ["_range", *group])
     return joined.withColumn(name, (F.col("_offset") + F.col("_local") - 1 + start).cast("long")).drop(
         "_range", "_local", "_offset")
 

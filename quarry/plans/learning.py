@@ -35,8 +35,8 @@ def _gd_weights(notes: DataFrame) -> list[float]:
 
 
 def _scored(notes: DataFrame, w: list[float]) -> DataFrame:
-    s = L.sigmoid(L.logit(w, NOTE_FEATURES))
-    return notes.withColumn("score", s).withColumn("predicted", (F.col("score") > THRESHOLD).cast("int"))
+    z = L.logit(w, NOTE_FEATURES)
+    return notes.withColumn("logit", z).withColumn("score", L.sigmoid(z)).withColumn("predicted", (F.col("score") > THRESHOLD).cast("int"))
 
 
 def logistic_gd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def banknote_logistic_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored(notes, _gd_weights(notes))
     return scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.avg(L.log_loss(F.col("score"), F.col(NOTE_LABEL))).alias("log_loss"),
+        F.avg(L.log_loss(F.col("logit"), F.col(NOTE_LABEL))).alias("log_loss"),
         L.binary_f1(F.col("predicted"), F.col(NOTE_LABEL)).alias("f1"))
 
 
@@ -76,6 +76,8 @@ def banknote_library_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LogisticRegression(featuresCol="features", labelCol=NOTE_LABEL, regParam=0.0, maxIter=1000,
                                tol=1e-9).fit(notes.where(F.col("split") == "train"))
     iterations = int(model.summary.totalIterations)
+    if iterations >= model.getMaxIter():
+        raise RuntimeError(f"the logistic regression did not converge in {iterations} iterations")
     pred = model.transform(notes).withColumn("predicted", F.col("prediction").cast("int"))
     return pred.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -18,7 +18,7 @@ import io
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,16 +51,19 @@ def read_osm_ways(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with their 1-based position in the file, ``line_no, line``.
+    """Text lines with their 1-based position, ``line_no, line``, counted on from file to file in path order.
 
     ``wholetext`` keeps each file in one row so positions are exact; use it for files
     of moderate size, and store large ones as tables with their line numbers.
     """
-    whole = spark.read.text(path, wholetext=True)
+    whole = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
     # a final newline ends the last line; it does not start another one
     body = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = whole.select(F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return lines.select((F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    split = whole.select("file", F.split(body, "\n").alias("lines"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    starts = split.select("file", F.size("lines").alias("n")).select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    lines = split.select("file", F.posexplode("lines").alias("pos", "line")).join(starts, "file")
+    return lines.select((F.col("before") + F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
 def read_route_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -119,7 +122,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def read_wrapped_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A JSON array of records that is itself stored as one JSON string, one row per record."""
-    whole = spark.read.text(path, wholetext=True)
+    whole = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
     unwrapped = whole.select(F.get_json_object("value", "$").alias("doc"))
     return unwrapped.select(F.inline(F.from_json("doc", T.ArrayType(schema))))
 
@@ -183,6 +186,6 @@ def read_train_logs(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.col("_file"), "/")
     lines = whole.select(F.element_at(parts, -2).alias("run_id"),
                          F.regexp_replace(F.element_at(parts, -1), r"\.txt$", "").alias("log_file"),
-                         F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return (lines.where(F.col("line") != "")
+                         F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "line"))
+    return (lines
             .select("run_id", "log_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))

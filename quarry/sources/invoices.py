@@ -21,15 +21,15 @@ def type_invoice_lines(raw: DataFrame) -> DataFrame:
     parses = F.try_to_timestamp(F.col("invoice_date"), fmt).isNotNull()
     ts = F.when(parses, F.to_timestamp_ntz(F.col("invoice_date"), fmt))
     cust = F.col("customer_id")
-    whole = cust.isNull() | (cust == F.floor(cust))
-    cust_ok = whole & (cust.isNull() | ((cust >= -9.2e18) & (cust <= 9.2e18)))
+    number = cust.try_cast("long")
+    cust_ok = cust.isNull() | F.coalesce(number.cast("double") == cust, F.lit(False))
     reason = (F.when(~parses, F.lit("invoice_date does not parse"))
               .when(~cust_ok, F.lit("customer_id is not a whole number")))
     return raw.select(
         "line_no", "invoice", "stock_code", "description", "quantity",
         ts.alias("invoice_ts"),
         "price",
-        F.when(cust_ok, cust.cast("long")).alias("customer_id"),
+        F.when(cust_ok, number).alias("customer_id"),
         F.coalesce(F.col("invoice").startswith("C"), F.lit(False)).alias("is_cancellation"),
         reason.isNotNull().alias("_bad"),
         reason.alias("_reason"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as G
 from quarry.operators import runs as R
 from quarry.session import conf_overrides, scratch_path
-from quarry.sources.tables import SCHEMAS
+from quarry.sources.tables import SCHEMAS, table_path
 from quarry.streaming import tables as V
 
 DICTIONARY_SCHEMA = "stock_code string, description string, line_no long"
@@ -29,11 +29,12 @@ ROUTE_SCHEMA = ("from_node long, to_node long, status string, hops int, distance
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` (named ``<table>*.parquet``) in ``source_dir``."""
+    """Stream ``table`` of ``source_dir``: the file ``<table>.parquet``, or the part files of a folder of that name."""
+    # streams take a single file only through a pattern; this one matches exactly the table's name
+    path = table_path(source_dir, table)
     return (spark.readStream.schema(SCHEMAS[table])
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .parquet(source_dir))
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def _run(query_builder, checkpoint: str, spark: SparkSession, state_partitions: int | None = None) -> None:

@@ -69,15 +69,18 @@ def test_score_table_runs_model_in_batches(spark):
 
 
 def _split_copy(spark, src, name, parts):
-    out = tempfile.mkdtemp(prefix="run-stream-")
+    """A table stored as a folder of part files; returns the folder above it."""
+    top = tempfile.mkdtemp(prefix="run-stream-")
+    out = os.path.join(top, f"{name}.parquet")
+    os.mkdir(out)
     df = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
     for i, piece in enumerate(df.randomSplit([1.0] * parts, seed=11)):
-        folder = os.path.join(out, f"tmp{i}")
+        folder = os.path.join(top, f"tmp{i}")
         piece.coalesce(1).write.parquet(folder)
         for f in os.listdir(folder):
             if f.endswith(".parquet"):
                 os.rename(os.path.join(folder, f), os.path.join(out, f"{name}_{i}.parquet"))
-    return out
+    return top
 
 
 def test_dictionary_stream_equals_batch_and_resumes(spark):
@@ -86,13 +89,13 @@ def test_dictionary_stream_equals_batch_and_resumes(spark):
     state = tempfile.mkdtemp(prefix="run-state-")
     S.item_dictionary_stream(spark, src, state)
     # a file arriving later is picked up by a restart with the same state folder
-    extra = spark.read.parquet(os.path.join(src, "invoice_lines_0.parquet")).withColumn(
+    extra = spark.read.parquet(os.path.join(src, "invoice_lines.parquet", "invoice_lines_0.parquet")).withColumn(
         "line_no", F.col("line_no") + 10_000_000).withColumn("description", F.lit("LATER"))
     folder = os.path.join(src, "more")
     extra.coalesce(1).write.parquet(folder)
     for f in os.listdir(folder):
         if f.endswith(".parquet"):
-            os.rename(os.path.join(folder, f), os.path.join(src, "invoice_lines_9.parquet"))
+            os.rename(os.path.join(folder, f), os.path.join(src, "invoice_lines.parquet", "invoice_lines_9.parquet"))
     got = {r["stock_code"]: r["description"] for r in S.item_dictionary_stream(spark, src, state).collect()}
     batch = {r["stock_code"]: r["description"] for r in baskets.item_dictionary(spark, d).collect()}
     late = {r["stock_code"] for r in extra.collect()}
@@ -105,3 +108,4 @@ def test_epoch_stream_equals_batch(spark):
     src = _split_copy(spark, d, "train_log_lines", 3)
     got = S.epoch_metrics_stream(spark, src)
     oracle.assert_same(got, oracle.duck(d), runs.EPOCH_SUMMARY_SQL)
+    oracle.assert_same(S.epoch_metrics_stream(spark, d), oracle.duck(d), runs.EPOCH_SUMMARY_SQL)  # one file

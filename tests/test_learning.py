@@ -15,8 +15,10 @@ def test_gradient_fixture_and_one_step(spark):
     w = L.fit_logistic_gd(df, ["x"], "y", lr=0.1, num_iter=1)
     assert w == pytest.approx([0.0, 0.1])
     scored = df.withColumn("s", L.sigmoid(L.logit(w, ["x"])))
-    loss = scored.agg(F.avg(L.log_loss(F.col("s"), F.col("y")))).first()[0]
+    loss = scored.agg(F.avg(L.log_loss(L.logit(w, ["x"]), F.col("y")))).first()[0]
     assert loss == pytest.approx(0.644397, abs=1e-6)
+    far = spark.createDataFrame([(40.0, 0), (800.0, 1), (-800.0, 1)], "z double, y int")
+    assert [r[0] for r in far.select(L.log_loss(F.col("z"), F.col("y"))).collect()] == pytest.approx([40.0, 0.0, 800.0])
     pred = scored.withColumn("p", (F.col("s") > 0.5).cast("int")).orderBy("x").collect()
     assert [r["p"] for r in pred] == [0, 1]
 
