@@ -65,7 +65,7 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
     """Bitmap of a column of hashes; at most BITMAP_BITS / 64 rows reach the driver."""
     place = F.pmod("hash", F.lit(BITMAP_BITS))
     words = (hashes.select(F.shiftright(place, 6).cast("int").alias("word"), F.expr(f"shiftleft(1L, int(pmod(hash, {BITMAP_BITS}) & 63))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     bits = np.zeros(BITMAP_BITS // 64, np.int64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bits.view(np.uint64)

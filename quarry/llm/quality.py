@@ -81,8 +81,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     Null labels are left out. Without texts of both labels in both halves every score is near
     the more frequent label (1 without any, so that nothing is rejected unseen).
     """
-    sample = labelled_texts(docs, labels, label_col, max_texts).toPandas()
-    texts, marks = sample["text"].tolist(), sample["label"].to_numpy(float)
+    sample = labelled_texts(docs, labels, label_col, max_texts).toArrow()
+    texts, marks = sample["text"].to_pylist(), np.array(sample["label"].to_pylist(), float)
     first = np.arange(len(texts)) % 2 == 0
     of = lambda label: [t for t, m, f in zip(texts, marks, first) if f and m == label]
     model = QualityModel(build_dictionary(of(1)), build_dictionary(of(0)))

@@ -128,8 +128,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", m
     Null labels are left out. Without texts of both labels every score is near
     the only label (0 without any).
     """
-    sample = labelled_texts(docs, labels, label_col, max_texts).toPandas()
-    texts, marks = [windows(t) for t in sample["text"]], sample["label"].to_numpy(float)
+    sample = labelled_texts(docs, labels, label_col, max_texts).toArrow()
+    texts, marks = [windows(t.as_py()) for t in sample["text"]], np.array(sample["label"].to_pylist(), float)
     halves = np.arange(len(texts)) % 2
     counts = np.zeros(len(texts))
     for half in (0, 1):
