@@ -149,8 +149,8 @@ def unlinked_pairs(left: DataFrame, right: DataFrame, allowed: int) -> DataFrame
     return left.join(right, "band").mapInPandas(compare, "a binary, b binary").distinct()
 
 
-def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(``set_key``, ``component``) with the smallest set key that links reach from each node."""
+def components(links: DataFrame) -> DataFrame:
+    """(``set_key``, ``component``) for every key with a link: the smallest key that links reach from it."""
     links = stored(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), "copy-links")
     linked = stored(links.groupBy(F.col("a").alias("set_key")).agg(F.min("b").alias("near"))
                     .select("set_key", F.least("set_key", "near").alias("component")), "copy-groups")
@@ -158,13 +158,12 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         reached = (links.join(linked.withColumnRenamed("set_key", "b"), "b").groupBy(F.col("a").alias("set_key"))
                    .agg(F.min("component").alias("near")))
         spread = linked.join(reached, "set_key").select("set_key", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        # follow the component's own component, which halves the way to the smallest key
-        target = spread.select(F.col("set_key").alias("component"), F.col("component").alias("further"))
+        # follow the component's own component, which shortens the way to the smallest key
+        target = linked.toDF("component", "further")
         jumped = stored(spread.join(target, "component").select("set_key", "old", F.least("component", "further").alias("component")), "copy-groups")
         if jumped.where("component != old").isEmpty():
-            break
+            return linked
         linked = jumped.select("set_key", "component")
-    return nodes.join(linked, "set_key", "left").select("set_key", F.coalesce("component", "set_key").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,7 +194,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("differing", differing_bits(F.col("x"), F.col("y"))).where(F.col("differing") <= allowed)
               .groupBy("a").agg(F.min(F.struct("differing", "b"))["b"].alias("b")))
     hub_links = stored(confirmed(stored(to_hub, "copy-pairs"), classes, texts), "copy-links")
-    groups = stored(components(classes.select("set_key"), hub_links), "copy-groups")
+    groups = stored(classes.select("set_key").join(components(hub_links), "set_key", "left")
+                    .select("set_key", F.coalesce("component", "set_key").alias("component")), "copy-groups")
 
     # what the hubs left apart, in blocks of a bucket
     labelled = buckets.join(groups, "set_key")
@@ -203,9 +203,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     apart = stored(main.where("component != hub_component").select("set_key", "component", "band", "met"), "copy-apart")
     around = labelled.join(apart.select("band").distinct(), "band", "left_semi")
     rest = unlinked_pairs(blocks(apart, members, "a"), blocks(around, members, "b"), allowed)
-    links = hub_links.union(confirmed(stored(rest, "copy-pairs"), classes, texts))
-
-    grouped = components(classes.select("set_key"), links).join(classes.select("set_key", "first_id"), "set_key")
+    # the links found last join whole groups, so only groups are followed from here on
+    between = (confirmed(stored(rest, "copy-pairs"), classes, texts)
+               .join(groups.toDF("a", "x"), "a").join(groups.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
+    joined = components(between).toDF("component", "smaller")
+    grouped = (groups.join(joined, "component", "left").select("set_key", F.coalesce("smaller", "component").alias("component"))
+               .join(classes.select("set_key", "first_id"), "set_key"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("set_key", "component_id", F.col("component").alias("group_key"))
     return signed.join(named, "set_key", "left").select(
