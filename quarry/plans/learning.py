@@ -7,6 +7,7 @@ import traceback
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import boosting
 from quarry.operators import learning as L
 from quarry.sources.tables import HEALTH_MEASURES, read_table
 
@@ -325,42 +326,30 @@ SELECT country, year, actual, avg(tgt) FILTER (WHERE rn <= 5) AS prediction FROM
 """
 
 
-ADABOOST_GRID = [(n, lr, depth) for n in (25, 50) for lr in (0.5, 1.0) for depth in (3, 5)]
-PARALLEL_FITS = 8
-
-
-def _adaboost_rmse(fit_rows: DataFrame, eval_rows: DataFrame, setting) -> float:
-    n, lr, depth = setting
-    trees, alphas = L.fit_adaboost_r2(fit_rows, "features", TARGET, n_estimators=n, learning_rate=lr,
-                                      max_depth=depth, seed=MODEL_SEED)
-    pred = L.predict_adaboost(eval_rows, trees, alphas, "features", ["country", "year"])
-    return _test_rmse(pred.join(eval_rows.select("country", "year", TARGET), ["country", "year"]))
+BOOST_SIZES, BOOST_RATES, BOOST_DEPTHS = (25, 50), (0.5, 1.0), (3, 5)
 
 
 def adaboost_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold grid search of AdaBoost.R2 trees, refit of the best setting, and its test RMSE.
 
-    The 40 (setting, fold) fits are independent, so they are submitted from a small
-    thread pool and run as concurrent Spark jobs; each one's boosting rounds stay
-    sequential.
+    All folds and settings are boosted together. A model of 25 trees is the first half of the one
+    with 50, and the refits on all train rows (test rows held out, as fold 0) run along with the folds.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     health = _health(spark, data_dir)
-    folds = _assembled(_train_folds(health)).checkpoint(eager=True)
-    jobs = [(s, f) for s in ADABOOST_GRID for f in range(1, N_FOLDS + 1)]
-
-    def run(job):
-        setting, fold = job
-        return job, _adaboost_rmse(folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold), setting)
-
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        scores = dict(pool.map(run, jobs))
-    means = {s: sum(scores[(s, f)] for f in range(1, N_FOLDS + 1)) / N_FOLDS for s in ADABOOST_GRID}
-    best = min(ADABOOST_GRID, key=lambda s: (means[s], s))
-    assembled = _assembled(health)
-    test_rmse = _adaboost_rmse(assembled.where(F.col("split") == "train"), assembled.where(F.col("split") == "test"),
-                               best)
-    return spark.createDataFrame([(best[0], float(best[1]), best[2], float(means[best]), float(test_rmse))],
+    columns = [*HEALTH_MEASURES, TARGET, "fold"]
+    test = health.where(F.col("split") == "test").withColumn("fold", F.lit(0))
+    rows = boosting.binned(_train_folds(health).select(columns).unionByName(test.select(columns)), HEALTH_MEASURES, TARGET, "fold").checkpoint()
+    models = [boosting.Boosted(rate, depth, fold) for rate in BOOST_RATES for depth in BOOST_DEPTHS for fold in range(N_FOLDS + 1)]
+    boosting.fit_boosted(rows, models, max(BOOST_SIZES))
+    rmse = boosting.held_out_rmse(rows, models, BOOST_SIZES)
+    valid, tested = {}, {}
+    for (k, n), error in rmse.items():
+        setting = (n, models[k].learning_rate, models[k].max_depth)
+        if models[k].held_out:
+            valid.setdefault(setting, []).append(error)
+        else:
+            tested[setting] = error
+    mean, best = min((sum(errors) / len(errors), setting) for setting, errors in valid.items())
+    return spark.createDataFrame([(*best, mean, tested.get(best))],
                                  "n_estimators int, learning_rate double, max_depth int, mean_valid_rmse double, "
                                  "test_rmse double")
