@@ -159,6 +159,20 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
     assert got == {"a/LICENSE": "MIT", "a/b/COPYING": "Apache-2.0", "a/b/c/x.py": "Apache-2.0", "a/y.py": "MIT", "z.py": None, None: "Proprietary", "a/b/w.py": "CC-BY-NC-4.0"}
 
 
+def test_whole_license_texts_and_headers(spark):
+    full = {name: text for name, text, least in licenses.templates() if least == licenses.TEXT_THRESHOLD}
+    gpl = ("/*\n * Copyright (C) 2019 Some Author\n *\n * This program is free software; you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n"
+           " * (at your option) any later version.\n */\nint main() { return 0; }\n")
+    rows = [("LICENSE", "MIT License\n\nCopyright (c) 2020 Some Author\n\n" + full["MIT"]), ("x.py", "code"), ("a/COPYING", full["GPL-2.0"]), ("a/x.py", "code"),
+            ("b/COPYING", full["GPL-3.0"]), ("c/LICENSE.txt", "Copyright (c) 2020, Foo. All rights reserved.\n\n" + full["BSD-2-Clause"]), ("d/x.c", gpl),
+            ("e/LICENSE", "You may look at these files on Sundays."), ("e/f/x.py", "code"), ("g/license.py", "code"), ("g/x.py", "code"),
+            ("h.c", "// SPDX-License-Identifier: (MIT OR Apache-2.0)\ncode"), ("i.c", "Copyright (c) 2020, Foo. All rights reserved.")]
+    got = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).select("file.path", "license").collect()}
+    assert got == {"LICENSE": "MIT", "x.py": "MIT", "a/COPYING": "GPL-2.0", "a/x.py": "GPL-2.0", "b/COPYING": "GPL-3.0", "c/LICENSE.txt": "BSD-2-Clause", "d/x.c": "GPL-2.0",
+                   "e/LICENSE": None, "e/f/x.py": None, "g/license.py": "MIT", "g/x.py": "MIT", "h.c": "(MIT OR Apache-2.0)", "i.c": "Proprietary"}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_on_odd_rows(spark, tmp_out, odd_rows, empty):
     docs = table(spark, [] if empty else odd_rows)
