@@ -1,8 +1,8 @@
 """Benchmark decontamination: find test items inside training documents, also edited ones.
 
-Short runs of words (seeds) of the test items are looked up in the documents. Only rare seeds
-count: runs so unlikely under the corpus' own word frequencies that chance hardly explains a
-match. Around the seeds that a document shares with an item, a Smith-Waterman alignment of
+Short runs of words (seeds) of the test items are looked up in the documents. Seeds count if
+they are so unlikely under the corpus' own word frequencies that chance hardly explains a match,
+and the rarest seeds of every part of an item always do. Around the seeds that a document shares with an item, a Smith-Waterman alignment of
 the words scores how much of the item the document holds.
 """
 
@@ -20,6 +20,8 @@ from quarry.llm.corpus import WordHasher, mix, read, stored, text_key
 SEED_WORDS = 3
 #: A seed is rare if chance would put it into the corpus fewer than this many times per million words.
 CHANCE_PER_MILLION = 0.05
+#: A passage that reaches THRESHOLD spans half of the item and so a whole quarter, of which this many seeds are always kept.
+QUARTERS, KEPT_SEEDS = 4, 4
 #: Alignment scores: equal words, different words, and a word missing on one side.
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: An item is in a document if the alignment reaches this share of the item's perfect score.
@@ -37,6 +39,24 @@ def seeds(words: np.ndarray) -> np.ndarray:
     return runs
 
 
+def telling_seeds(words: np.ndarray, counts: np.ndarray, total: int) -> np.ndarray:
+    """Positions of an item's seeds to look up, given how often the corpus of ``total`` words has each of its words.
+
+    Copies of the item raise the counts of its own words. There are at most as many as its
+    rarest word allows, and these are taken off first.
+    """
+    _, where, times = np.unique(words, return_inverse=True, return_counts=True)
+    times = times[where]
+    copies = int((counts // times).min())
+    shares = np.log(np.maximum(counts - copies * times, 1) / max(total - copies * len(words), 1))
+    chance = np.convolve(shares, np.ones(SEED_WORDS), "valid")
+    quarter = np.arange(len(chance)) * QUARTERS // len(chance)
+    order = np.lexsort((chance, quarter))
+    rank = np.empty(len(chance), np.int64)
+    rank[order] = np.arange(len(chance)) - np.searchsorted(quarter, quarter)
+    return np.flatnonzero((rank < KEPT_SEEDS) | (chance < np.log(CHANCE_PER_MILLION / 1e6)))
+
+
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """Best local alignment of ``item`` in ``text``: score, first word, and the word after the last."""
     width = len(text)
@@ -113,16 +133,19 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     frequencies = stored(word_frequencies(texts, spark.sparkContext.broadcast(_bitmap(vocabulary))), "benchmark-words")
     total = frequencies.where("hash is null").agg(F.sum("n")).first()[0] or 1
 
-    # chance of a seed: product of its words' shares of the corpus
-    @F.pandas_udf("array<long>")
-    def seed_hashes(words: pd.Series) -> pd.Series:
-        return words.map(lambda w: seeds(np.asarray(w, np.int64).view(np.uint64)).view(np.int64))
-
-    spread = known.select("item_id", F.posexplode("words").alias("pos", "hash")).join(frequencies, "hash", "left")
-    chance = spread.select("item_id", F.explode(F.array(*[F.col("pos") - k for k in range(SEED_WORDS)])).alias("pos"),
-                           F.log(F.coalesce("n", F.lit(1)) / total).alias("log_share")).groupBy("item_id", "pos").agg(F.sum("log_share").alias("chance"))
-    rare = stored(known.select("item_id", F.posexplode(seed_hashes("words")).alias("pos", "seed")).join(chance, ["item_id", "pos"])
-                  .where(F.col("chance") < float(np.log(CHANCE_PER_MILLION / 1e6))).select("item_id", "pos", "seed"), "benchmark-seeds")
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = [pd.DataFrame({"item_id": [], "pos": [], "seed": []}, dtype=np.int64)]
+            for item_id, item, counts in zip(batch["item_id"], batch["words"], batch["counts"]):
+                words = np.asarray(item, np.int64).view(np.uint64)
+                at = telling_seeds(words, np.asarray(counts, np.int64), total)
+                parts.append(pd.DataFrame({"item_id": item_id, "pos": at, "seed": seeds(words)[at].view(np.int64)}))
+            yield pd.concat(parts)
+
+    spread = known.select("item_id", F.xxhash64("words").alias("text"), F.posexplode("words").alias("pos", "hash")).join(frequencies, "hash", "left")
+    counted = spread.groupBy("item_id", "text").agg(F.sort_array(F.collect_list(F.struct("pos", "hash", F.coalesce("n", F.lit(0)).alias("n")))).alias("all"))
+    rare = stored(counted.where("item_id is not null").select("item_id", F.col("all.hash").alias("words"), F.col("all.n").alias("counts"))
+                  .mapInPandas(choose, "item_id long, pos int, seed long"), "benchmark-seeds")
     seed_bits = spark.sparkContext.broadcast(_bitmap(rare.select(F.col("seed").alias("hash"))))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

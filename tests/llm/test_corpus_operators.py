@@ -118,6 +118,17 @@ def test_edited_benchmark_items_are_found(spark, odd_rows):
     assert set(got) == {(50, 0), (51, 1)} and got[50, 0]["score"] == 1.0 and (got[50, 0]["start_word"], got[50, 0]["end_word"]) == (300, 340)
 
 
+def test_leaks_in_small_tables_and_widespread_leaks(spark):
+    rng = random.Random(12)
+    item, half = sentence(rng, 24), sentence(rng, 40).split()
+    few = [(1, item, "a"), (2, "nothing of it here", "a"), (3, "so " + item + " it goes", "a")]
+    many = [(k, f"{sentence(rng, 20)} {item if k % 3 == 0 else ' '.join(half[:25]) if k % 3 == 1 else ''} {sentence(rng, 20)}", "a") for k in range(90)]
+    tests = spark.createDataFrame([(1, item), (2, " ".join(half))], "item_id long, text string")
+    found = lambda rows: {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(table(spark, rows), tests).collect()}
+    assert found(few) == {(1, 1), (3, 1)}
+    assert found(many) == {(k, k % 3 + 1) for k in range(90) if k % 3 < 2}
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(6)
     rows = []
