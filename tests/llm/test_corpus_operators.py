@@ -154,6 +154,16 @@ def test_language_model_beats_word_frequencies(spark):
     assert got[500]["n_tokens"] == got[501]["n_tokens"] == 1 and got[500]["score"] == got[501]["score"] < 0
 
 
+def test_language_model_knows_long_previous_words(spark):
+    rng, follows = random.Random(13), {f"before{k}": f"after{k}" for k in range(40)}
+    text = lambda pairs: " ".join(w for pair in pairs for w in pair)
+    train = [(k, text(rng.choices(list(follows.items()), k=20))) for k in range(100)]
+    docs = [(1, text(follows.items())), (2, text(zip(follows, [*follows.values()][1:] + ["after0"])))]
+    make = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in language_model.score_texts(make(docs), make(train)).collect()}
+    assert abs(got[1]["base_score"] - got[2]["base_score"]) < 1e-6 and got[1]["score"] > got[2]["score"] + 40
+
+
 def test_main_text_on_unseen_pages():
     field, rng, right, total = main_text.trained_field(pages=300), random.Random(8), 0, 0
     for _ in range(100):
