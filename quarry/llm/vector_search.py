@@ -1,10 +1,11 @@
 """Exact top-k inner products with an impact-ordered index, processed score at a time.
 
-The vectors are indexed in blocks. A block's postings (vector, dimension) are cut into
-segments of equal quantised impact. A search adds up the segments from the highest impact
-down; after each one it knows how far every score can still be off. Once the vectors that may
-belong to the best k are few, or the segments are used up, those are scored exactly. A vector
-is dropped only when its bound proves that it cannot be among the best k.
+The vectors are indexed in blocks. A block's postings (vector, dimension) are cut into segments
+of equal quantised impact, and each segment comes with the length of what is still missing from
+every vector after it. A search adds up the postings of the segments from the highest impact
+down; the missing lengths bound how far each score can still be off. Once the vectors that may
+belong to the best k are few, or the segments are used up, those are scored exactly. A vector is
+dropped only when its bound proves that it cannot be among the best k.
 """
 
 from __future__ import annotations
@@ -19,27 +20,28 @@ from pyspark.sql import functions as F
 from quarry.llm.corpus import read, stored
 
 LEVELS = 12
-VECTOR_BLOCK, QUERY_BLOCK = 4096, 1024
+VECTOR_BLOCK, QUERY_BLOCK = 4096, 256
 #: Segments are added until at most this share of a block may still be among the best.
 FEW = 0.02
 
 
 def quantised(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
-    """(``vec_id``, ``values``): components times ``scale``, rounded down; unusable vectors are left out.
+    """(``vec_id``, ``values``): components times ``scale``, rounded down.
 
-    Left out are null vectors and those with null or non-finite components. Equal rows count once.
+    Null vectors and those with null or non-finite components are left out. Repeated rows stay.
     """
     usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(F.col(vector_col).isNotNull() & usable).select(
         F.col(id_col).cast("long").alias("vec_id"),
-        F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("values")).distinct()
+        F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("values"))
 
 
 def packed(vectors: DataFrame, size: int) -> DataFrame:
-    """Vectors in rows of about ``size``: ``block``, ``ids``, ``rows`` (array of arrays)."""
+    """Vectors in rows of about ``size``: ``block``, ``ids``, ``rows`` (array of arrays), in an order that depends on the values only."""
     blocks = max(1, -(-vectors.count() // size))
-    return (vectors.groupBy(F.pmod(F.xxhash64("vec_id", "values"), F.lit(blocks)).alias("block"))
-            .agg(F.collect_list(F.struct("vec_id", "values")).alias("members"))
+    # copies of a vector are spread over the blocks by their ids
+    return (vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+            .agg(F.sort_array(F.collect_list(F.struct("vec_id", "values"))).alias("members"))
             .select("block", F.col("members.vec_id").alias("ids"), F.col("members.values").alias("rows")))
 
 
@@ -52,39 +54,45 @@ def matrix(rows) -> np.ndarray:
     return out
 
 
-def segments(values: np.ndarray) -> tuple[int, list[tuple[int, np.ndarray, np.ndarray]]]:
-    """Width of an impact level, and (level, vector, dimension) postings from the highest level to level 1."""
+def postings(values: np.ndarray) -> dict:
+    """The index of a block: ``places`` (vector * width + dimension) and signed ``impacts``, segment after segment.
+
+    ``limits`` are the ends of the segments, ``missing`` the length of each vector less its postings so far.
+    """
     step = max(1, -(-int(np.abs(values).max(initial=0) + 1) // LEVELS))
     level = np.abs(values) // step
-    order = np.argsort(-level, axis=None, kind="stable")
-    bounds = np.searchsorted(-level.ravel()[order], -np.arange(LEVELS, -1, -1))
-    parts = [(LEVELS - 1 - k, *np.unravel_index(order[a:b], values.shape)) for k, (a, b) in enumerate(zip(bounds[1:], bounds[2:]))]
-    return step, [p for p in parts if p[0] > 0 and len(p[1])]
-
-
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray, ids: np.ndarray, k: int):
+    impact = np.sign(values) * level * step
+    rest, places, missing = values.astype(float), [], []
+    for segment in range(LEVELS - 1, 0, -1):
+        at = np.flatnonzero(level == segment)
+        if len(at):
+            rest.ravel()[at] -= impact.ravel()[at]
+            places.append(at)
+            missing.append(np.sqrt((rest**2).sum(axis=1)))
+    joined = np.concatenate([np.empty(0, np.int64), *places])
+    return {"width": values.shape[1], "places": joined, "impacts": impact.ravel()[joined], "limits": np.cumsum([len(p) for p in places]), "missing": np.concatenate([np.empty(0), *missing])}
+
+
+def best_in_block(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray, ids: np.ndarray, index: dict, k: int):
     """Yield (query position, ids, scores) with the exact best ``k`` of the block for each query."""
     width = max(queries.shape[1], values.shape[1])
     queries, values = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (queries, values))
-    step, parts = segments(values)
-    reach = np.abs(queries).sum(axis=1).astype(float)
-    own = query_ids[:, None] == ids
-    scores = np.zeros((len(queries), len(ids)))
-    scores[own] = -np.inf
-    possible = ~own
-    keep = min(k, len(ids))
-    for at, (level, vector, dimension) in enumerate(parts):
-        part = np.zeros(values.shape)
-        part[vector, dimension] = np.sign(values[vector, dimension]) * level * step
-        scores += queries.astype(float) @ part.T
-        below = parts[at + 1][0] if at + 1 < len(parts) else 0
-        slack = (reach * ((below + 1) * step - 1))[:, None]
-        threshold = np.partition(scores, len(ids) - keep, axis=1)[:, len(ids) - keep][:, None] - slack
+    by_dimension, reach = np.ascontiguousarray(queries.T.astype(float)), np.sqrt((queries.astype(float) ** 2).sum(axis=1))
+    own = ids[:, None] == query_ids
+    scores, possible, low, keep = np.where(own, -np.inf, 0.0), ~own, 0, min(k, len(ids))
+    for high, missing in zip(index["limits"], np.asarray(index["missing"]).reshape(-1, len(ids))):
+        vector, dimension = np.divmod(index["places"][low:high], max(1, index["width"]))
+        starts = np.flatnonzero(np.append(True, vector[1:] != vector[:-1]))
+        scores[vector[starts]] += np.add.reduceat(by_dimension[dimension] * index["impacts"][low:high, None], starts, axis=0)
+        low = high
+        slack = missing[:, None] * reach * (1 + 1e-9)
+        # at least k vectors score as much as the k-th best lower bound
+        threshold = np.partition(scores - slack, len(ids) - keep, axis=0)[len(ids) - keep]
         possible = (scores + slack >= threshold) & ~own
         if possible.mean() <= FEW:
             break
     for q in range(len(queries)):
-        members = np.flatnonzero(possible[q])
+        members = np.flatnonzero(possible[:, q])
         exact = values[members] @ queries[q]
         order = np.lexsort((ids[members], -exact))[:k]
         yield q, ids[members[order]], exact[order]
@@ -95,26 +103,33 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     Both tables have ``vec_id`` and ``values`` (see :func:`quantised`). A query never finds rows
     with its own id. Ties go to the smaller id; fewer candidates give fewer rows; no vectors or
-    no queries give none. Returns ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
+    no queries give none. Repeated rows count each, as vectors and as queries. Rows without an id
+    take no part. Returns ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
     """
-    index = packed(vectors, VECTOR_BLOCK)
-    asked = packed(queries, QUERY_BLOCK).toDF("query_block", "query_ids", "query_rows")
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.concat([batch, pd.DataFrame([postings(matrix(rows)) for rows in batch["rows"]], index=batch.index)], axis=1)
+
+    usable = F.col("vec_id").isNotNull()
+    index = stored(packed(vectors.where(usable), VECTOR_BLOCK).mapInPandas(
+        build, "block long, ids array<long>, rows array<array<long>>, width int, places array<int>, impacts array<long>, limits array<int>, missing array<double>"), "vector-index")
+    # stored, so that a query has the same place wherever and whenever it is searched
+    asked = stored(packed(queries.where(usable), QUERY_BLOCK).toDF("query_block", "query_ids", "query_rows"), "vector-queries")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, row in batch.iterrows():
+            for row in batch.to_dict("records"):
                 query_ids = np.asarray(row["query_ids"], np.int64)
-                found = list(best_in_block(matrix(row["query_rows"]), query_ids, matrix(row["rows"]), np.asarray(row["ids"], np.int64), k))
+                found = list(best_in_block(matrix(row["query_rows"]), query_ids, matrix(row["rows"]), np.asarray(row["ids"], np.int64), row, k))
+                sizes = [len(ids) for _, ids, _ in found]
                 yield pd.DataFrame({
-                    "query_id": np.repeat(query_ids, [len(ids) for _, ids, _ in found]),
-                    "query_no": np.repeat([row["query_block"] * 2 * QUERY_BLOCK + q for q, _, _ in found], [len(ids) for _, ids, _ in found]),
+                    "query_id": np.repeat(query_ids, sizes), "query_block": row["query_block"], "query_place": np.repeat(np.arange(len(found)), sizes),
                     "vec_id": np.concatenate([ids for _, ids, _ in found]), "score": np.concatenate([s for _, _, s in found])})
 
     # every block of queries meets every block of the index; both are rows of bounded size
-    pairs = index.crossJoin(asked)
-    pairs = pairs.repartition(max(1, index.count()), "block", "query_block")
-    found = pairs.mapInPandas(search, "query_id long, query_no long, vec_id long, score long")
-    best = Window.partitionBy("query_id", "query_no").orderBy(F.desc("score"), "vec_id")
+    pairs = index.crossJoin(asked).repartition(max(1, index.count()), "block", "query_block")
+    found = pairs.mapInPandas(search, "query_id long, query_block long, query_place long, vec_id long, score long")
+    best = Window.partitionBy("query_block", "query_place").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
 
