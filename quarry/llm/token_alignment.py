@@ -14,10 +14,13 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from quarry.llm.corpus import read, stored
 
 #: Texts are handled in chunks of about so many characters (a longer text is a chunk of its own), stretches in batches.
-CHUNK_CHARS, BATCH = 8_000_000, 20_000
+CHUNK_CHARS, BATCH = 5_000_000, 5_000
 _GLUED = re.compile(r"^ |\s | \Z")
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -69,7 +72,7 @@ class TokenizerPair:
         spaced = [" " + t for t in texts]
         encoded, pieces = self.a.encode_batch(spaced, add_special_tokens=False), self.b.encode(texts, return_type="offset_mapping", num_threads=1)
         a_ids, b_ids, raw = [e.ids for e in encoded], [p["ids"] for p in pieces], [t.encode("utf-8", "surrogatepass") for t in spaced]
-        ok = np.array([b"".join(map(self.a_bytes.__getitem__, a)) == r == b"".join(map(self.b_bytes.__getitem__, b)) for a, b, r in zip(a_ids, b_ids, raw)], bool)
+        ok = _given_back(a_ids, self.a_bytes, raw) & _given_back(b_ids, self.b_bytes, raw)
         use = np.flatnonzero(ok)
         if not len(use):
             return pd.DataFrame(0, range(len(texts)), COUNTS).assign(ok=ok), np.empty(0, np.int64), [b""] * len(texts)
@@ -80,16 +83,17 @@ class TokenizerPair:
         limits = np.cumsum([len(raw[k]) for k in use])
         first_char = np.cumsum([0] + [len(spaced[k]) for k in use[:-1]])
 
-        def ends(ids: list[list[int]], last_chars: list[list[int]], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            flat = np.concatenate([ids[k] for k in use]).astype(np.int64)
-            chars = np.concatenate([last_chars[k] for k in use]) + np.repeat(first_char, [len(ids[k]) for k in use])
+        def ends(ids: list[list[int]], offsets: list[list[tuple[int, int]]], added: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            flat = np.fromiter(chain.from_iterable(ids[k] for k in use), np.int64)
+            last = np.fromiter(map(itemgetter(1), chain.from_iterable(offsets[k] for k in use)), np.int64, len(flat))
+            chars = last + added + np.repeat(first_char, [len(ids[k]) for k in use])
             cuts = byte_of[chars]
             same = np.append(cuts[1:] == cuts[:-1], False)
             shared = same | np.append(False, same[:-1])
             return flat, np.where(shared, np.cumsum(sizes[flat]), cuts)
 
-        a, a_ends = ends(a_ids, [[o[1] for o in e.offsets] for e in encoded], self.a_sizes)
-        b, b_ends = ends(b_ids, [[o[1] + 1 for o in p["offsets"]] for p in pieces], self.b_sizes)
+        a, a_ends = ends(a_ids, [e.offsets for e in encoded], 0, self.a_sizes)
+        b, b_ends = ends(b_ids, [p["offsets"] for p in pieces], 1, self.b_sizes)
         groups = np.intersect1d(a_ends, b_ends, assume_unique=True)
         # between neighbouring cuts of either kind lies one token of each
         cuts = np.union1d(a_ends, b_ends)
@@ -114,6 +118,15 @@ class TokenizerPair:
         return counts, links, listed
 
 
+def _given_back(ids: list[list[int]], table: list[bytes], raw: list[bytes]) -> np.ndarray:
+    """Which texts the tokens' bytes spell exactly; all at once if they do for all texts, else one by one."""
+    spelled = [table[k] for k in chain.from_iterable(ids)]
+    ends = np.append(0, np.cumsum([len(t) for t in spelled]))[np.cumsum([len(i) for i in ids])]
+    if np.array_equal(ends, np.cumsum([len(r) for r in raw])) and b"".join(spelled) == b"".join(raw):
+        return np.ones(len(raw), bool)
+    return np.array([b"".join(map(table.__getitem__, i)) == r for i, r in zip(ids, raw)], bool)
+
+
 def chunk_links(pair: TokenizerPair, doc_ids: list, texts: list[str | None]) -> dict:
     """Results of a chunk of texts, but for the corpus-wide counts.
 
@@ -167,12 +180,13 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: bytes, id_col: str = "d
         pair, number = None, TaskContext.get().partitionId() << 32
         for batch in batches:
             pair = pair or TokenizerPair(*files.value)
-            ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            chunk_of = np.cumsum([len(t or "") for t in texts]) // CHUNK_CHARS
-            edges = [0, *(np.flatnonzero(np.diff(chunk_of)) + 1), len(texts)]
+            sizes = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+            edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK_CHARS)) + 1), len(sizes)]
             for low, high in zip(edges, edges[1:]):
                 if high > low:
-                    yield pa.RecordBatch.from_pylist([{"chunk": number, **chunk_links(pair, ids[low:high], texts[low:high])}], _CHUNK)
+                    part = batch.slice(low, high - low)
+                    found = chunk_links(pair, part["doc_id"].to_pylist(), part["text"].to_pylist())
+                    yield pa.RecordBatch.from_pylist([{"chunk": number, **found}], _CHUNK)
                     number += 1
 
     kinds = ", ".join(f"{f.name} array<{_SQL_TYPES[str(f.type.value_type)]}>" for f in _CHUNK if f.name != "chunk")

@@ -59,9 +59,10 @@ def postings(values: np.ndarray) -> dict:
 
     ``limits`` are the ends of the segments, ``missing`` the length of each vector less its postings so far.
     """
-    step = max(1, -(-int(np.abs(values).max(initial=0) + 1) // LEVELS))
+    step = max(2, -(-int(np.abs(values).max(initial=0) + 1) // LEVELS))
     level = np.abs(values) // step
-    impact = np.sign(values) * level * step
+    # the middle of a level is nearest to what it stands for
+    impact = np.sign(values) * (level * step + step // 2)
     rest, places, missing = values.astype(float), [], []
     for segment in range(LEVELS - 1, 0, -1):
         at = np.flatnonzero(level == segment)
@@ -77,15 +78,20 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray
     """Yield (query position, ids, scores) with the exact best ``k`` of the block for each query."""
     width = max(queries.shape[1], values.shape[1])
     queries, values = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (queries, values))
-    by_dimension, reach = np.ascontiguousarray(queries.T.astype(float)), np.sqrt((queries.astype(float) ** 2).sum(axis=1))
+    asked, lengths = queries.T.astype(float), np.sqrt((values.astype(float) ** 2).sum(axis=1))
+    reach = np.sqrt((asked**2).sum(axis=0)) * (1 + 1e-9)
     own = ids[:, None] == query_ids
     scores, possible, low, keep = np.where(own, -np.inf, 0.0), ~own, 0, min(k, len(ids))
     for high, missing in zip(index["limits"], np.asarray(index["missing"]).reshape(-1, len(ids))):
         vector, dimension = np.divmod(index["places"][low:high], max(1, index["width"]))
-        starts = np.flatnonzero(np.append(True, vector[1:] != vector[:-1]))
-        scores[vector[starts]] += np.add.reduceat(by_dimension[dimension] * index["impacts"][low:high, None], starts, axis=0)
+        touched, row = np.unique(vector, return_inverse=True)
+        part = np.zeros((len(touched), width))
+        part[row, dimension] = index["impacts"][low:high]
+        scores[touched] += part @ asked
         low = high
-        slack = missing[:, None] * reach * (1 + 1e-9)
+        if missing.sum() > lengths.sum() / 2:  # too much is missing to prove anything yet
+            continue
+        slack = missing[:, None] * reach
         # at least k vectors score as much as the k-th best lower bound
         threshold = np.partition(scores - slack, len(ids) - keep, axis=0)[len(ids) - keep]
         possible = (scores + slack >= threshold) & ~own
