@@ -18,11 +18,12 @@ import io
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.ordering import dense_ids
+from quarry.sources.lines import numbered_lines
 from quarry.sources.tables import SCHEMAS
 
 _XML_NODE = T.StructType([T.StructField("_id", T.LongType()), T.StructField("_lat", T.DoubleType()),
@@ -51,19 +52,8 @@ def read_osm_ways(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with their 1-based position, ``line_no, line``, counted on from file to file in path order.
-
-    ``wholetext`` keeps each file in one row so positions are exact; use it for files
-    of moderate size, and store large ones as tables with their line numbers.
-    """
-    whole = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
-    # a final newline ends the last line; it does not start another one
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    split = whole.select("file", F.split(body, "\n").alias("lines"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    starts = split.select("file", F.size("lines").alias("n")).select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    lines = split.select("file", F.posexplode("lines").alias("pos", "line")).join(starts, "file")
-    return lines.select((F.col("before") + F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    """Text lines with their 1-based position, ``line_no, line``, counted on from file to file in path order."""
+    return numbered_lines(spark, path).select("line_no", "line")
 
 
 def read_route_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -181,11 +171,6 @@ def read_score_arrays(spark: SparkSession, path: str) -> DataFrame:
 
 def read_train_logs(spark: SparkSession, path: str) -> DataFrame:
     """Log folders laid out as ``<run_id>/<train|valid|bleu>.txt`` as ``train_log_lines`` rows."""
-    whole = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-             .withColumn("_file", F.input_file_name()))
-    parts = F.split(F.col("_file"), "/")
-    lines = whole.select(F.element_at(parts, -2).alias("run_id"),
-                         F.regexp_replace(F.element_at(parts, -1), r"\.txt$", "").alias("log_file"),
-                         F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "line"))
-    return (lines
-            .select("run_id", "log_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+    lines = numbered_lines(spark, path, per_file=True)
+    parts = F.split("file", "/")
+    return lines.select(F.element_at(parts, -2).alias("run_id"), F.regexp_replace(F.element_at(parts, -1), r"\.txt$", "").alias("log_file"), "line_no", "line")

@@ -110,7 +110,7 @@ def route_requests_stream(spark: SparkSession, source_dir: str, nodes: DataFrame
                           max_hops: int = 101) -> DataFrame:
     """Answer route requests as they arrive against a fixed road graph.
 
-    The graph's search segments are built once and reused by every batch. A batch
+    The graph's edges are built once and reused by every batch. A batch
     parses its lines (malformed ones go to a quarantine), keeps the distinct valid
     requests not answered by an earlier batch, solves only those, and stores the
     answers in a new attempt folder under its batch id; a replayed batch adds an
@@ -118,7 +118,7 @@ def route_requests_stream(spark: SparkSession, source_dir: str, nodes: DataFrame
     """
     state_dir = state_dir or scratch_path(spark, "route-requests-stream")
     results, quarantine = f"{state_dir}/routes", f"{state_dir}/malformed"
-    segments = G.segment_edges(G.search_edges(G.road_edges(nodes, ways).checkpoint(eager=True)))
+    edges = G.search_edges(G.road_edges(nodes, ways)).checkpoint(eager=True)
     points = G.node_table(nodes).checkpoint(eager=True)
     lines = table_stream(spark, source_dir, "route_requests", files_per_batch)
 
@@ -131,7 +131,7 @@ def route_requests_stream(spark: SparkSession, source_dir: str, nodes: DataFrame
         pending = G.distinct_requests(parsed).join(earlier.select("from_node", "to_node"),
                                                    ["from_node", "to_node"], "left_anti").checkpoint(eager=True)
         if not pending.isEmpty():
-            routed = G.route(pending, points, None, "distance", max_hops, segments=segments)
+            routed = G.route(pending, points, edges, "distance", max_hops)
             routed.write.parquet(f"{results}/batch={batch_id}/attempt={uuid.uuid4().hex}")
         parsed.unpersist()
 
