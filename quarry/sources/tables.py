@@ -30,6 +30,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
     ]),
+    "dense_requests": T.StructType([
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]),
     "invoice_lines": T.StructType([
         T.StructField("line_no", T.LongType()),
         T.StructField("invoice", T.StringType()),
