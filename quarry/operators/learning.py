@@ -47,6 +47,31 @@ def feature_pairs(df: DataFrame, key: str, features: Sequence[str], label: str)
     return df.select(key, label, F.inline(F.array(*structs))).select(key, "feature_x", "feature_y", "x", "y", label)
 
 
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Median of the present values (neither null nor NaN) of each column; columns without any are left out.
+
+    The values are numbered in order over many tasks, so no column is sorted in one.
+    """
+    value = lambda c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), value(c).alias("value")) for c in columns]))).where("value is not null")
+    numbered = dense_ids(values, ["value"], ["name"], name="place")
+    middle = numbered.join(values.groupBy("name").agg(F.count("*").alias("n")), "name").where("place = (n - 1) div 2 or place = n div 2")
+    return {r["name"]: r["median"] for r in middle.groupBy("name").agg(F.avg("value").alias("median")).collect()}
+
+
+def prepared_features(df: DataFrame, train: Column, columns: Sequence[str]) -> list[Column]:
+    """``columns`` with missing values filled by the median and put on one scale (mean 0, deviation 1), as learned from the ``train`` rows.
+
+    A column without present train values is filled with 0; one with a single filled value becomes 0.
+    """
+    learned = df.where(train)
+    medians = exact_medians(learned, columns)
+    filled = {c: F.coalesce(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")), F.lit(float(medians.get(c, 0.0)))) for c in columns}
+    stats = learned.agg(*[f(x).alias(f"{name}_{c}") for c, x in filled.items() for name, f in (("m", F.avg), ("s", F.stddev_pop), ("lo", F.min), ("hi", F.max))]).first()
+    flat = lambda c: stats[f"lo_{c}"] is None or stats[f"lo_{c}"] == stats[f"hi_{c}"]
+    return [F.lit(0.0) if flat(c) else (x - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"]) for c, x in filled.items()]
+
+
 # ----------------------------------------------------------------------------- logistic regression
 
 def _design(features: Sequence[str]) -> list[Column]:

@@ -105,6 +105,19 @@ def health_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("country", "year", "h", "split")
 
 
+def prepare_health(health: DataFrame) -> DataFrame:
+    """``country, year, split, features, label`` of the rows with a target: filled and scaled measures, then 1 for developed countries."""
+    known = L.hash_split(health.where(F.col(TARGET).isNotNull() & ~F.isnan(TARGET)), [F.col("country"), F.col("year")]).checkpoint()
+    developed = F.coalesce(F.col("status") == "Developed", F.lit(False)).cast("double")
+    measures = L.prepared_features(known, F.col("split") == "train", HEALTH_MEASURES)
+    return known.select("country", "year", "split", F.array(*measures, developed).alias("features"), F.col(TARGET).alias("label"))
+
+
+def health_feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health rows ready for any regressor, with nothing learned from test rows."""
+    return prepare_health(read_table(spark, data_dir, "country_health"))
+
+
 def _health(spark: SparkSession, data_dir: str) -> DataFrame:
     health = read_table(spark, data_dir, "country_health").na.drop(subset=[*HEALTH_MEASURES, TARGET])
     return L.hash_split(health, [F.col("country"), F.col("year")]).persist()

@@ -138,18 +138,16 @@ def read_images_rgb(spark: SparkSession, path: str) -> DataFrame:
                       F.when(ok & (n > 0), pixels).alias("pixels"))
 
 
-SCORE_SCHEMA = T.StructType([
-    T.StructField("dataset", T.StringType()), T.StructField("split", T.StringType()),
-    T.StructField("array", T.StringType()), T.StructField("stage", T.IntegerType()),
-    T.StructField("example_id", T.LongType()), T.StructField("value", T.DoubleType()),
-])
+SCORE_SCHEMA = "dataset string, split string, array string, stage int, example_id long, value double"
+#: Array values are handed over in pieces of this many.
+ARRAY_PIECE = 500_000
 
 
 def read_score_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """NumPy ``.npy`` files named ``<dataset>_<split>_<array>.npy`` (stage x example) as a long table.
+    """NumPy score arrays as a long table; ``example_id`` is the position in the array, from 0.
 
-    Files are decoded in Arrow batches with ``allow_pickle=False``; join the ``vog``,
-    ``label`` and ``pred`` arrays on (dataset, split, stage, example_id) afterwards.
+    A file is named ``<dataset>_<split>_<array>.npy`` (stage x example) or, for one stage alone,
+    ``<dataset>_<split>_<stage>_<array>.npy``. Files are decoded with ``allow_pickle=False``.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.npy").load(path)
              .select("path", "content"))
@@ -157,18 +155,33 @@ def read_score_arrays(spark: SparkSession, path: str) -> DataFrame:
     def explode(batches):
         for pdf in batches:
             for p, content in zip(pdf["path"], pdf["content"]):
-                dataset, split, name = p.rsplit("/", 1)[-1][:-4].split("_", 2)
-                arr = np.load(io.BytesIO(bytes(content)), allow_pickle=False)
-                arr = arr.reshape(1, -1) if arr.ndim == 1 else arr
-                stages, examples = np.indices(arr.shape)
-                yield pd.DataFrame({"dataset": dataset, "split": split, "array": name,
-                                    "stage": stages.ravel().astype("int32"),
-                                    "example_id": examples.ravel().astype("int64"),
-                                    "value": arr.ravel().astype("float64")})
+                dataset, split, *stage, name = p.rsplit("/", 1)[-1][:-4].split("_")
+                values = np.atleast_2d(np.load(io.BytesIO(bytes(content)), allow_pickle=False))
+                for row, scores in enumerate(values):
+                    for low in range(0, len(scores), ARRAY_PIECE):
+                        part = scores[low : low + ARRAY_PIECE].astype("float64")
+                        yield pd.DataFrame({"dataset": dataset, "split": split, "array": name, "stage": np.int32(stage[0] if stage else row),
+                                            "example_id": np.arange(low, low + len(part)), "value": part})
 
     return files.mapInPandas(explode, SCORE_SCHEMA)
 
 
+def join_score_arrays(arrays: DataFrame) -> DataFrame:
+    """One row per example from its ``vog``, ``label`` and ``pred`` arrays, joined by position.
+
+    ``arrays`` is the result of :func:`read_score_arrays`. A score of NaN becomes null. Arrays of one
+    stage that differ in length, or of which one is missing, raise ValueError: no position could be trusted.
+    """
+    stage, names = ["dataset", "split", "stage"], ["vog", "label", "pred"]
+    of = lambda name: F.col("array") == name
+    sizes = arrays.groupBy(*stage).agg(*[F.count_if(of(n)).alias(n) for n in names])
+    uneven = sizes.where("vog != label or vog != pred").limit(5).collect()
+    if uneven:
+        raise ValueError("score arrays differ in length: " + "; ".join(str(r.asDict()) for r in uneven))
+    joined = arrays.groupBy(*stage, F.col("example_id").alias("position")).agg(*[F.max(F.when(of(n), F.col("value"))).alias(n) for n in names])
+    return joined.select(*stage, "position", F.when(~F.isnan("vog"), F.col("vog")).alias("vog"), F.col("label").cast("int").alias("label"), F.col("pred").cast("int").alias("pred"))
+
+
 def read_train_logs(spark: SparkSession, path: str) -> DataFrame:
     """Log folders laid out as ``<run_id>/<train|valid|bleu>.txt`` as ``train_log_lines`` rows."""
     lines = numbered_lines(spark, path, per_file=True)
