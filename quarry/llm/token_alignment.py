@@ -4,8 +4,9 @@ A byte-level BPE tokenizer (A) and a sentencepiece model (B) cut the same text.
 offsets are coarse cuts; tokens that end inside a character, or that stand for single bytes,
 share a cut and are told apart by their decoded bytes. Both tokenizers cut before a space that
 follows another character, so each different stretch between such spaces is tokenized once per
-chunk of texts and the texts are put together from the stretches. Only id pairs and their
-counts are exchanged between chunks.
+chunk of texts, many stretches in one call, and the texts are put together from the stretches.
+Only id pairs and their counts leave a chunk; their corpus-wide counts are broadcast while they
+are few, and joined to the chunks otherwise.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from quarry.llm.corpus import read, stored
 
 #: Texts are handled in chunks of about so many characters (a longer text is a chunk of its own), stretches in batches.
 CHUNK_CHARS, BATCH = 5_000_000, 5_000
+#: So many stretches are joined to one text for the tokenizers.
+RUN = 100
+#: Up to so many different id pairs (17 bytes each) are broadcast.
+BROADCAST_PAIRS = 2_000_000
 _GLUED = re.compile(r"^ |\s | \Z")
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -39,6 +44,13 @@ def stretches(text: str) -> list[str]:
     return _CUT.split(text) if _GLUED.search(text) else text.split(" ")
 
 
+def _runs(texts: list[str]) -> list[tuple[int, int]]:
+    """First and last+1 place of texts that may be joined by spaces: only a run's last text may be empty or end in white space."""
+    closed = [k + 1 for k, t in enumerate(texts) if not t or t[-1].isspace()]
+    edges = sorted({0, len(texts), *closed, *range(0, len(texts), RUN)})
+    return list(zip(edges, edges[1:]))
+
+
 def _byte_level() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary: itself if printable, else the next from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -69,18 +81,21 @@ class TokenizerPair:
 
     def align(self, texts: list[str]) -> tuple[pd.DataFrame, np.ndarray, list[bytes]]:
         """Counts of each text (``ok``: it decodes to itself), its links as id pairs (text after text), and its groups of ids, each after a ``;``."""
-        spaced = [" " + t for t in texts]
-        encoded, pieces = self.a.encode_batch(spaced, add_special_tokens=False), self.b.encode(texts, return_type="offset_mapping", num_threads=1)
-        a_ids, b_ids, raw = [e.ids for e in encoded], [p["ids"] for p in pieces], [t.encode("utf-8", "surrogatepass") for t in spaced]
-        ok = _given_back(a_ids, self.a_bytes, raw) & _given_back(b_ids, self.b_bytes, raw)
-        use = np.flatnonzero(ok)
+        runs = _runs(texts)
+        spaced, a_ids, a_offsets, b_ids, b_offsets, raw, good = self._encode(texts, runs)
+        if not good.all():  # find the texts that are not given back
+            runs = [r for (low, high), fine in zip(runs, good) for r in ([(low, high)] if fine else [(k, k + 1) for k in range(low, high)])]
+            spaced, a_ids, a_offsets, b_ids, b_offsets, raw, good = self._encode(texts, runs)
+        ok = np.repeat(good, [high - low for low, high in runs])
+        use, used = np.flatnonzero(good), np.flatnonzero(ok)
         if not len(use):
             return pd.DataFrame(0, range(len(texts)), COUNTS).assign(ok=ok), np.empty(0, np.int64), [b""] * len(texts)
 
         # all texts on one axis of bytes
         content = np.frombuffer(b"".join(raw[k] for k in use), np.uint8)
         byte_of = np.append(np.flatnonzero((content & 0xC0) != 0x80), len(content))
-        limits = np.cumsum([len(raw[k]) for k in use])
+        chars = np.cumsum([1 + len(texts[k]) for k in used])
+        limits = byte_of[chars]
         first_char = np.cumsum([0] + [len(spaced[k]) for k in use[:-1]])
 
         def ends(ids: list[list[int]], offsets: list[list[tuple[int, int]]], added: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,15 +107,15 @@ class TokenizerPair:
             shared = same | np.append(False, same[:-1])
             return flat, np.where(shared, np.cumsum(sizes[flat]), cuts)
 
-        a, a_ends = ends(a_ids, [e.offsets for e in encoded], 0, self.a_sizes)
-        b, b_ends = ends(b_ids, [p["offsets"] for p in pieces], 1, self.b_sizes)
+        a, a_ends = ends(a_ids, a_offsets, 0, self.a_sizes)
+        b, b_ends = ends(b_ids, b_offsets, 1, self.b_sizes)
         groups = np.intersect1d(a_ends, b_ends, assume_unique=True)
         # between neighbouring cuts of either kind lies one token of each
         cuts = np.union1d(a_ends, b_ends)
         links = a[np.searchsorted(a_ends, cuts)] * len(self.b_bytes) + b[np.searchsorted(b_ends, cuts)]
         count = lambda at: np.diff(np.searchsorted(at, limits, "right"), prepend=0)
         counts = pd.DataFrame(0, range(len(texts)), COUNTS).assign(ok=ok)
-        counts.loc[use, COUNTS] = np.column_stack([count(a_ends), count(b_ends), count(groups), count(cuts)])
+        counts.loc[used, COUNTS] = np.column_stack([count(a_ends), count(b_ends), count(groups), count(cuts)])
 
         group = np.concatenate([np.searchsorted(groups, a_ends), np.searchsorted(groups, b_ends)])
         kind = np.repeat([0, 1], [len(a), len(b)])
@@ -110,13 +125,22 @@ class TokenizerPair:
         letters = np.empty((len(order), 1 + self.digits.shape[1]), np.uint8)
         letters[:, 0] = np.where(new_group, ord(";"), np.where(new_kind, ord("|"), ord(",")))
         letters[:, 1:] = self.digits[np.concatenate([a, b])[order]]
-        tokens_before = np.cumsum(counts.loc[use, "n_a"].to_numpy() + counts.loc[use, "n_b"].to_numpy())
+        tokens_before = np.cumsum(counts.loc[used, "n_a"].to_numpy() + counts.loc[used, "n_b"].to_numpy())
         stops = np.cumsum((letters != 0).sum(axis=1))[tokens_before - 1]
         joined, listed, start = letters[letters != 0].tobytes(), [b""] * len(texts), 0
-        for k, stop in zip(use, stops):
+        for k, stop in zip(used, stops):
             listed[k], start = joined[start:stop], stop
         return counts, links, listed
 
+    def _encode(self, texts: list[str], runs: list[tuple[int, int]]) -> tuple:
+        """Each run's text after a space, ids and character offsets by A and by B, bytes, and whether both give it back."""
+        joined = [" ".join(texts[low:high]) for low, high in runs]
+        spaced = [" " + t for t in joined]
+        a, b = self.a.encode_batch(spaced, add_special_tokens=False), self.b.encode(joined, return_type="offset_mapping", num_threads=1)
+        a_ids, b_ids, raw = [e.ids for e in a], [p["ids"] for p in b], [t.encode("utf-8", "surrogatepass") for t in spaced]
+        good = _given_back(a_ids, self.a_bytes, raw) & _given_back(b_ids, self.b_bytes, raw)
+        return spaced, a_ids, [e.offsets for e in a], b_ids, [p["offsets"] for p in b], raw, good
+
 
 def _given_back(ids: list[list[int]], table: list[bytes], raw: list[bytes]) -> np.ndarray:
     """Which texts the tokens' bytes spell exactly; all at once if they do for all texts, else one by one."""
@@ -196,14 +220,11 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: bytes, id_col: str = "d
     b_id = (F.col("pair") % len(TokenizerPair(byte_bpe, pieces).b_bytes)).alias("b_id")
     totals = stored(totals.where("total > 0").select(b_id, "pair", "total"), "token-pairs")
     highest = totals.groupBy("b_id").agg(F.max("total").alias("highest"))
-    totals = totals.join(highest, "b_id").select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
+    totals = stored(totals.join(highest, "b_id").select("pair", "total", (F.col("total") == F.col("highest")).alias("best")), "token-pair-totals")
 
-    def finish(key, left: pa.Table, right: pa.Table) -> pa.Table:
-        row = {name: left[name].combine_chunks()[0].values for name in left.column_names if name != "chunk"}
-        numbers = lambda name: row[name].to_numpy(zero_copy_only=False).astype(np.int64)
-        total, best = np.zeros(len(row["pairs"]), np.int64), np.zeros(len(row["pairs"]), np.int64)
-        place = right["place"].to_numpy()
-        total[place], best[place] = right["total"].to_numpy(), right["best"].to_numpy()
+    def finish(row: dict[str, pa.Array], total: np.ndarray, best: np.ndarray) -> dict[str, pa.Array]:
+        """Results of a chunk's texts, given the corpus-wide counts of its pairs."""
+        numbers = lambda name: row[name].to_numpy(zero_copy_only=False)
         at, links, words = np.append(0, np.cumsum(numbers("link_counts"))), numbers("links"), numbers("words")
         stops = np.cumsum(numbers("sizes"))
 
@@ -211,12 +232,34 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: bytes, id_col: str = "d
             of_stretch = np.diff(np.append(0, np.cumsum(values[links]))[at])
             return np.diff(np.append(0, np.cumsum(of_stretch[words]))[np.append(0, stops)])
 
-        return pa.table({"doc_id": row["doc_ids"], **{c: row[c] for c in COUNTS}, "n_best": per_text(best), "count_sum": per_text(total),
-                         "groups_sha256": row["groups_sha256"]})
+        return {"doc_id": row["doc_ids"], **{c: row[c] for c in COUNTS}, "n_best": pa.array(per_text(best)), "count_sum": pa.array(per_text(total)),
+                "groups_sha256": row["groups_sha256"]}
+
+    result = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+    if totals.count() <= BROADCAST_PAIRS:
+        few = totals.orderBy("pair").toArrow()
+        known = docs.sparkSession.sparkContext.broadcast([few[c].to_numpy().astype(np.int64) for c in ("pair", "total", "best")])
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs, total, best = (np.append(column, 0) for column in known.value)
+            for batch in batches:
+                for k in range(batch.num_rows):
+                    row = {name: batch[name][k].values for name in batch.schema.names}
+                    # a pair of unused stretches only has no total, and no text asks for it
+                    place = np.searchsorted(pairs[:-1], row["pairs"].to_numpy())
+                    yield pa.RecordBatch.from_pydict(finish(row, total[place], best[place]))
+
+        return chunks.drop("chunk", "n").mapInArrow(look_up, result)
+
+    def look_up_joined(key, left: pa.Table, right: pa.Table) -> pa.Table:
+        row = {name: left[name].combine_chunks()[0].values for name in left.column_names if name != "chunk"}
+        total, best = np.zeros(len(row["pairs"]), np.int64), np.zeros(len(row["pairs"]), np.int64)
+        place = right["place"].to_numpy()
+        total[place], best[place] = right["total"].to_numpy(), right["best"].to_numpy()
+        return pa.table(finish(row, total, best))
 
     found = held.join(totals, "pair").select(F.col("chunk").alias("of_chunk"), "place", "total", "best")
-    return chunks.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(
-        finish, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    return chunks.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(look_up_joined, result)
 
 
 def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

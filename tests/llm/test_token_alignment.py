@@ -70,7 +70,9 @@ ODD = [None, "", " ", "  ", "a", "a ", " a", "a  b", "a   b  ", "\ta\n b \n", "
        "word " * 3000, "日本" * 2000, "a", "a"]
 
 
-def test_alignment_matches_token_by_token_comparison(spark, files):
+@pytest.mark.parametrize("broadcast", [token_alignment.BROADCAST_PAIRS, -1])
+def test_alignment_matches_token_by_token_comparison(spark, files, monkeypatch, broadcast):
+    monkeypatch.setattr(token_alignment, "BROADCAST_PAIRS", broadcast)
     rows = [(k, t, 7) for k, t in enumerate(ODD)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, chunk int").repartition(3)
     got = sorted(tuple(r) for r in token_alignment.align_tokens(docs, *files).collect())
