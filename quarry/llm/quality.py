@@ -18,11 +18,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.corpus import fit_logistic, fold, labelled_texts, logistic, read, training_labels
+from quarry.llm.corpus import fit_logistic, fold, labelled_texts, logistic, read, stored, training_labels
 
 #: At most so many labelled texts are used for training: half for the dictionaries, half for the calibration.
 TRAINING_TEXTS = 12_000
-#: At most so many pieces of text per dictionary, evenly spread over the training texts.
+#: About so many pieces of text per dictionary at most, evenly spread over the training texts.
 PIECES = 10_000
 PIECE_BYTES, DICTIONARY_BYTES, LEVEL = 1024, 65_536, 3
 #: Fewer pieces than this cannot train a dictionary; they become its content as they are.
@@ -42,14 +42,31 @@ def pieces(text: str | None) -> list[bytes]:
     return [raw[k : k + PIECE_BYTES] for k in range(0, len(raw), PIECE_BYTES)]
 
 
-def build_dictionary(texts: list[str]) -> bytes:
-    samples = [p for t in texts for p in pieces(t)]
-    samples = samples[:: max(1, len(samples) // PIECES)]
+def build_dictionary(samples: list[bytes]) -> bytes:
     if len(samples) < FEWEST_PIECES:
         return b"".join(samples)[-DICTIONARY_BYTES:].rjust(8, b" ")
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=LEVEL).as_bytes()
 
 
+def build_dictionaries(texts: DataFrame) -> dict[int, bytes]:
+    """Dictionary of each label in ``texts`` (text, label), trained in one task per label on about ``PIECES`` pieces."""
+    raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    starts = F.when(F.length(raw) > 0, F.sequence(F.lit(0), F.floor((F.length(raw) - 1) / PIECE_BYTES).cast("int")))
+    every = texts.select("label", raw.alias("raw"), F.explode(starts).alias("k"))
+    spread = {r["label"]: -(-r["n"] // PIECES) for r in every.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    if not spread:
+        return {}
+    step = F.element_at(F.create_map(*[F.lit(x) for pair in spread.items() for x in pair]), F.col("label"))
+    piece = F.substring("raw", F.col("k") * PIECE_BYTES + 1, F.lit(PIECE_BYTES))
+    chosen = every.select("label", piece.alias("piece")).withColumn("place", F.xxhash64("piece", F.lit("piece"))).where(F.pmod("place", step) == 0)
+
+    def train(group: pd.DataFrame) -> pd.DataFrame:
+        samples = list(map(bytes, group.sort_values(["place", "piece"])["piece"]))  # shuffled, since the order affects the training
+        return pd.DataFrame({"label": group["label"].iloc[:1], "content": [build_dictionary(samples)]})
+
+    return {r["label"]: bytes(r["content"]) for r in chosen.groupBy("label").applyInPandas(train, "label int, content binary").collect()}
+
+
 class TextSizes:
     """Compressed sizes of texts under the good and the bad dictionary, as features."""
 
@@ -78,18 +95,24 @@ class TextSizes:
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_texts: int = TRAINING_TEXTS) -> QualityModel:
     """Train on at most ``max_texts`` labelled texts (``docs``: doc_id, text; ``labels``: doc_id and the label).
 
-    Null labels are left out. Without texts of both labels in both halves every score is near
+    Only the dictionaries and a few numbers per calibration text reach the driver. Null labels are left out. Without texts of both labels in both halves every score is near
     the more frequent label (1 without any, so that nothing is rejected unseen).
     """
-    sample = labelled_texts(docs, labels, label_col, max_texts).toArrow()
-    texts, marks = sample["text"].to_pylist(), np.array(sample["label"].to_pylist(), float)
-    first = np.arange(len(texts)) % 2 == 0
-    of = lambda label: [t for t, m, f in zip(texts, marks, first) if f and m == label]
-    model = QualityModel(build_dictionary(of(1)), build_dictionary(of(0)))
-    if len(set(marks[first])) < 2 or len(set(marks[~first])) < 2:
-        return QualityModel(model.good, model.bad, (0.0,) * 5 + (30.0 if not len(marks) or marks.mean() >= 0.5 else -30.0,))
-    x = TextSizes(model).features([t for t, f in zip(texts, first) if not f])
-    return QualityModel(model.good, model.bad, tuple(fit_logistic(x, marks[~first])))
+    sample = stored(labelled_texts(docs, labels, label_col, max_texts).withColumn("first", F.pmod(F.xxhash64("text"), F.lit(2)) == 0), "quality-training")
+    counts = {(r["first"], r["label"]): r["n"] for r in sample.groupBy("first", "label").agg(F.count("*").alias("n")).collect()}
+    dictionaries = build_dictionaries(sample.where("first"))
+    model = QualityModel(*(dictionaries.get(label, build_dictionary([])) for label in (1, 0)))
+    if len(counts) < 4:
+        n_good, n_bad = (sum(n for (_, of), n in counts.items() if of == label) for label in (1, 0))
+        return QualityModel(model.good, model.bad, (0.0,) * 5 + (30.0 if n_good >= n_bad else -30.0,))
+
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sizes = TextSizes(model)
+        for batch in batches:
+            yield pd.DataFrame({"label": batch["label"], "x": list(sizes.features(list(batch["text"])))})
+
+    found = sample.where("not first").select("text", "label").mapInPandas(features, "label int, x array<double>").orderBy("x", "label").collect()
+    return QualityModel(model.good, model.bad, tuple(fit_logistic(np.array([r["x"] for r in found]), np.array([r["label"] for r in found], float))))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
