@@ -8,7 +8,10 @@ the rows is a distributed aggregation or join.
 from __future__ import annotations
 
 import math
+import operator
+import random
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ from quarry.functions.hashing import below_fraction, seeded_hash
 from quarry.operators.ordering import dense_ids
 from quarry.session import conf_overrides
 
+#: Quantile cuts along one random direction of the hashed neighbour search at most.
+MAX_CUTS = 1000
+
 
 # ----------------------------------------------------------------------------- splits and profiles
 
@@ -164,7 +170,7 @@ def _sq_distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
 
 def knn_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int,
                    qkey: Sequence[str], tkey: Sequence[str], target: str, group: Sequence[str] = (),
-                   exact: bool = True, start_rows_per_band: int = 32) -> DataFrame:
+                   start_rows_per_band: int = 32) -> DataFrame:
     """The ``k`` nearest training rows of every query (Euclidean, ties by ``tkey``), per ``group``.
 
     Candidates come from a band join on the distance to a pivot (the training mean):
@@ -172,8 +178,7 @@ def knn_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[str]
     most d in that key, so the bands next to the query's band hold every row closer
     than the band width. A query is settled once its k-th distance is within the band
     width (or its group has no more rows); the others retry with four times wider
-    bands. With ``exact=False`` one round is run and its best candidates are kept.
-    Returns ``*group, *qkey, rank, <target>`` with ranks 1..k.
+    bands. Returns ``*group, *qkey, rank, <target>`` with ranks 1..k.
     """
     group = list(group)
     qf = [f"_q_{c}" for c in features]
@@ -192,7 +197,6 @@ def knn_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[str]
     width = spread * max(start_rows_per_band, 2 * k) / max(n_train, 1) or 1.0
     pending = q.persist()
     settled = []
-    last = not exact
     while True:
         qb = pending.withColumn("_band", F.explode(F.sequence(
             F.floor(F.col("_key") / width).cast("long") - 1, F.floor(F.col("_key") / width).cast("long") + 1)))
@@ -211,11 +215,9 @@ def knn_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[str]
             complete = F.col("_found") >= F.lit(min(k, n_train))
         ok = complete & ((F.col("_kth") <= F.lit(width * width)) |
                          (F.col("_found") >= (F.col("_group_n") if group else F.lit(n_train))))
-        ranked = ranked.withColumn("_ok", ok | F.lit(last)).checkpoint(eager=True)
+        ranked = ranked.withColumn("_ok", ok).checkpoint(eager=True)
         done = ranked.where("_ok").select(*group, *qkey, F.col("rank").cast("int"), F.col("_target").alias(target))
         settled.append(done)
-        if last:
-            break
         finished = ranked.where("_ok").select(*group, *qkey).distinct()
         pending = pending.join(finished, [*group, *qkey], "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
@@ -228,6 +230,57 @@ def knn_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[str]
     return out
 
 
+def hashed_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int, qkey: Sequence[str],
+                      tkey: Sequence[str], target: str, tables: int = 12, bucket_rows: int = 64, seed: int = 0) -> DataFrame:
+    """Nearly always the ``k`` nearest training rows, by locality-sensitive hashing.
+
+    Every table hashes rows by their places along a few random directions, cut at the training
+    rows' quantiles, so that dense regions get narrow buckets and a bucket holds about
+    ``bucket_rows`` rows however skewed the features are. Rows that share a bucket with a query
+    in any table are compared by true distance (ties by ``tkey``). Queries that meet fewer than
+    ``k`` rows are searched exactly, as are all queries of a small training set. Returns the
+    columns of :func:`knn_neighbours`.
+    """
+    from pyspark.ml.feature import QuantileDiscretizer
+
+    exact = lambda some: knn_neighbours(some, train, features, k, qkey, tkey, target)
+    cells = train.count() / bucket_rows
+    if cells < 4:
+        return exact(queries)
+    width = max(2, next(p for p in range(2, 64) if cells ** (1 / p) <= MAX_CUTS))
+    cuts = max(2, round(cells ** (1 / width)))
+    rng = random.Random(seed)
+    places = [f"_place_{i}" for i in range(tables * width)]
+
+    def placed(df: DataFrame, keys: Sequence[str], prefix: str, *more: Column) -> DataFrame:
+        values = [F.col(c).cast("double") for c in features]
+        rng.seed(seed)
+        along = [reduce(operator.add, [F.lit(rng.gauss(0, 1)) * v for v in values]).alias(p) for p in places]
+        return df.select(*[F.col(c).alias(prefix + c) for c in keys], F.array(*values).alias(prefix + "at"), *more, *along)
+
+    t = placed(train, tkey, "_t_", F.col(target).alias("_target"))
+    t = t.groupBy(t.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies")).checkpoint()
+    buckets = QuantileDiscretizer(inputCols=places, outputCols=[p + "_cut" for p in places], numBuckets=cuts,
+                                  relativeError=0.1 / cuts, handleInvalid="keep").fit(t)
+
+    def hashed(df: DataFrame) -> DataFrame:
+        of_table = [F.xxhash64(F.lit(i), *[F.col(p + "_cut") for p in places[i * width:(i + 1) * width]]) for i in range(tables)]
+        return buckets.transform(df).withColumn("_bucket", F.explode(F.array(*of_table))).drop(*places, *[p + "_cut" for p in places])
+
+    q_keys, t_keys = ["_q_" + c for c in qkey], ["_t_" + c for c in tkey]
+    apart = F.aggregate(F.zip_with("_q_at", "_t_at", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, d: total + d)
+    met = (hashed(placed(queries, qkey, "_q_")).join(hashed(t), "_bucket")
+           .select(*q_keys, *t_keys, apart.alias("_d2"), F.col("_target").alias(target), "_copies").distinct()
+           .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))))
+    nearest = Window.partitionBy(*q_keys).orderBy("_d2", *t_keys)
+    found = (met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+             .select(*[F.col("_q_" + c).alias(c) for c in qkey], "rank", target).checkpoint())
+    short = queries.join(found.where(F.col("rank") == k), list(qkey), "left_anti").checkpoint()
+    if short.isEmpty():
+        return found
+    return found.join(short.select(*qkey).distinct(), list(qkey), "left_anti").unionByName(exact(short))
+
+
 def predict_from_neighbours(neigh: DataFrame, keys: Sequence[str], target: str, ks: Sequence[int]) -> DataFrame:
     """Mean target of the first k neighbours for every k in ``ks`` (all found ones when fewer)."""
     aggs = [F.avg(F.when(F.col("rank") <= k, F.col(target))).alias(f"pred_{k}") for k in ks]

@@ -123,15 +123,18 @@ def _health(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.hash_split(health, [F.col("country"), F.col("year")]).persist()
 
 
-def _knn(queries: DataFrame, train: DataFrame, k: int, group=(), exact=True) -> DataFrame:
-    return L.knn_neighbours(queries, train, HEALTH_MEASURES, k, ["country", "year"], ["country", "year"],
-                            TARGET, group=group, exact=exact)
+def _knn(queries: DataFrame, train: DataFrame, k: int) -> DataFrame:
+    return L.knn_neighbours(queries, train, HEALTH_MEASURES, k, ["country", "year"], ["country", "year"], TARGET)
 
 
-def _knn_predictions(health: DataFrame, k: int, exact: bool) -> DataFrame:
+def _knn_hashed(queries: DataFrame, train: DataFrame, k: int) -> DataFrame:
+    return L.hashed_neighbours(queries, train, HEALTH_MEASURES, k, ["country", "year"], ["country", "year"], TARGET)
+
+
+def _knn_predictions(health: DataFrame, k: int, search=_knn) -> DataFrame:
     train = health.where(F.col("split") == "train")
     test = health.where(F.col("split") == "test")
-    neigh = _knn(test, train, k, exact=exact)
+    neigh = search(test, train, k)
     pred = L.predict_from_neighbours(neigh, ["country", "year"], TARGET, [k])
     return (test.select("country", "year", F.col(TARGET).alias("actual"))
             .join(pred, ["country", "year"], "left")
@@ -140,12 +143,12 @@ def _knn_predictions(health: DataFrame, k: int, exact: bool) -> DataFrame:
 
 def knn_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row's target predicted as the mean of its five nearest training rows."""
-    return _knn_predictions(_health(spark, data_dir), KNN_K, exact=True)
+    return _knn_predictions(_health(spark, data_dir), KNN_K)
 
 
 def knn_regress_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-nearest-neighbour regression from one round of the band join (approximate)."""
-    return _knn_predictions(_health(spark, data_dir), KNN_K, exact=False)
+    """Five-nearest-neighbour regression with neighbours found by locality-sensitive hashing."""
+    return _knn_predictions(_health(spark, data_dir), KNN_K, _knn_hashed)
 
 
 def _assembled(df: DataFrame) -> DataFrame:
@@ -193,7 +196,7 @@ def life_expectancy_model_comparison(spark: SparkSession, data_dir: str) -> Data
     test = health.where(F.col("split") == "test").persist()
 
     def knn():
-        pred = _knn_predictions(health, KNN_K, exact=True)
+        pred = _knn_predictions(health, KNN_K)
         return pred.agg(L.rmse(F.col("actual"), F.col("prediction"))).first()[0]
 
     def linear():
@@ -277,7 +280,7 @@ def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     health = _health(spark, data_dir)
     summary = _cv_summary(_cv_rmse(_train_folds(health), GRID_KS)).collect()
     best = min(summary, key=lambda r: (r["mean_valid_rmse"], r["k"]))
-    pred = _knn_predictions(health, best["k"], exact=True)
+    pred = _knn_predictions(health, best["k"])
     test_rmse = pred.agg(L.rmse(F.col("actual"), F.col("prediction"))).first()[0]
     return spark.createDataFrame([(int(best["k"]), float(best["mean_valid_rmse"]), float(test_rmse))],
                                  "best_k int, mean_valid_rmse double, test_rmse double")

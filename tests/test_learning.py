@@ -146,3 +146,24 @@ def test_descent_weights_match_numpy(spark):
         s = 1 / (1 + np.exp(-(x @ w)))
         w = w - 0.001 * (2 / len(y)) * (x.T @ (s - y))
     assert got == pytest.approx(list(w), rel=1e-9, abs=1e-12)
+
+
+def test_hashed_neighbours_agree_with_exact_ones_on_skewed_features(spark):
+    rng = np.random.default_rng(8)
+    points = np.exp(rng.normal(size=(6000, 4)) * [2.5, 1.5, 1.0, 0.2])  # long tails, as in populations and incomes
+    rows = [(i, *map(float, p), float(i % 97)) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "id int, a double, b double, c double, d double, t double")
+    train, queries = df.where("id >= 200"), df.where("id < 200")
+    train = train.unionByName(df.where("id = 300"))  # a repeated row counts twice
+    found = L.hashed_neighbours(queries, train, ["a", "b", "c", "d"], 5, ["id"], ["id"], "t")
+    got = {r["id"]: r["pred_5"] for r in L.predict_from_neighbours(found, ["id"], "t", [5]).collect()}
+    targets = np.append(np.arange(200, 6000), 300) % 97
+    others = np.vstack([points[200:], points[300:301]])
+    want = {i: targets[np.argsort(((others - points[i]) ** 2).sum(axis=1), kind="stable")[:5]].mean() for i in range(200)}
+    assert len(got) == 200 and sum(got[i] == pytest.approx(want[i]) for i in want) >= 180
+
+
+def test_hashed_neighbours_of_few_rows_are_exact(spark):
+    df = spark.createDataFrame([(i, float(i * i), float(i)) for i in range(12)], "id int, a double, t double")
+    found = L.hashed_neighbours(df.where("id = 0"), df.where("id > 0"), ["a"], 3, ["id"], ["id"], "t")
+    assert sorted((r["rank"], r["t"]) for r in found.collect()) == [(1, 1.0), (2, 2.0), (3, 3.0)]
