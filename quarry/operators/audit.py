@@ -7,9 +7,11 @@ examples only ships ``k`` rows per task to the final sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import dense_ids
+
 STAGE_PERCENTS = (20, 40, 60, 80, 100)
 TOP_K = 25
 
@@ -87,3 +89,45 @@ def vog_scores(gradients: DataFrame) -> DataFrame:
     return (ex.join(stats, cls)
             .select(*key, "label", "n_checkpoints", "vog_raw",
                     F.when(F.col("_sd") != 0, (F.col("vog_raw") - F.col("_mu")) / F.col("_sd")).alias("vog")))
+
+
+def error_by_score_group(scores: DataFrame, group: list[str], n_groups: int = 10, name: str = "decile") -> DataFrame:
+    """Misclassification rate in ``n_groups`` equal parts of each group, from the lowest ``vog`` to the highest.
+
+    Rows without a score are left out. Part sizes differ by at most one, larger parts first.
+    A prediction or label that is missing counts as wrong.
+    """
+    used = scores.where(F.col("vog").isNotNull() & ~F.isnan("vog")).select(*group, "example_id", "vog", _right().alias("right"))
+    placed = dense_ids(used, ["vog", "example_id", "right"], group, "place").checkpoint()
+    sizes = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    same_group = [F.col("p." + c).eqNullSafe(F.col("s." + c)) for c in group]
+    placed = placed.alias("p").join(sizes.alias("s"), same_group).select("p.*", "n")
+    small, larger = F.floor(F.col("n") / n_groups), F.col("n") % n_groups
+    in_larger = larger * (small + 1)
+    part = (F.when(F.col("place") < in_larger, F.floor(F.col("place") / (small + 1)))
+            .otherwise(larger + F.floor((F.col("place") - in_larger) / F.greatest(small, F.lit(1)))))
+    return (placed.groupBy(*group, (part + 1).cast("int").alias(name))
+            .agg(F.count(F.lit(1)).alias("n_examples"), F.count_if(~F.col("right")).alias("n_wrong"),
+                 F.avg((~F.col("right")).cast("int")).alias("error_rate"), F.min("vog").alias("min_vog"), F.max("vog").alias("max_vog")))
+
+
+def learning_history(scores: DataFrame) -> DataFrame:
+    """When each example is learned for good, and how often it is forgotten.
+
+    ``learned_stage`` is the first stage from which on every prediction is right (null if the last
+    one is wrong), ``n_forgotten`` counts right stages followed by a wrong one. Missing stages are
+    skipped; a stage with several rows is right if all of them are.
+    """
+    example = ["dataset", "split", "example_id"]
+    stages = scores.groupBy(*example, "stage").agg(F.bool_and(_right()).alias("right"))
+    history = stages.groupBy(*example).agg(F.sort_array(F.collect_list(F.struct("stage", "right"))).alias("h"))
+    wrong = F.filter("h", lambda s: ~s["right"])
+    last_wrong = F.array_max(F.transform(wrong, lambda s: s["stage"]))
+    after = F.filter("h", lambda s: last_wrong.isNull() | (s["stage"] > last_wrong))
+    forgotten = F.filter("h", lambda s, i: s["right"] & ~F.coalesce(F.get("h", i + 1)["right"], F.lit(True)))
+    return history.select(*example, F.size("h").alias("n_stages"), (F.size("h") - F.size(wrong)).alias("n_right"),
+                          F.get(after, F.lit(0))["stage"].alias("learned_stage"), F.size(forgotten).alias("n_forgotten"))
+
+
+def _right() -> Column:
+    return F.coalesce(F.col("pred") == F.col("label"), F.lit(False))

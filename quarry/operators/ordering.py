@@ -41,7 +41,8 @@ def dense_ids(df: DataFrame, order_by: list[str], group: list[str] | None = None
                                        F.lit(0)).alias("_offset"))
     local = Window.partitionBy("_range", *group).orderBy(*order_by)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
-    joined = numbered.join(offsets, ["_range", *group])
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("_range", *group)]
+    joined = numbered.alias("l").join(offsets.alias("r"), same).select("l.*", "_offset")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local") - 1 + start).cast("long")).drop(
         "_range", "_local", "_offset")
 

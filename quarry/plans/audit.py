@@ -58,6 +58,16 @@ def gradient_vog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select(*_AUDIT_COLS)
 
 
+def vog_decile_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the score finds hard examples: error rate by score decile for each dataset, split and stage."""
+    return A.error_by_score_group(read_table(spark, data_dir, "difficulty_scores"), ["dataset", "split", "stage"])
+
+
+def example_learning_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When every example is learned for good and how often it is forgotten on the way."""
+    return A.learning_history(read_table(spark, data_dir, "difficulty_scores"))
+
+
 # --------------------------------------------------------------------------- the same results as DuckDB SQL
 
 def _rank_sql(source: str, group: str, extra: str = "") -> str:
@@ -118,3 +128,20 @@ FROM ({_rank_sql("(SELECT * FROM s WHERE vog IS NOT NULL)", "dataset, split, lab
 LEFT JOIN (SELECT DISTINCT dataset, class_id, class_name FROM class_names) n
   ON n.dataset = r.dataset AND n.class_id = r.label
 """
+
+VOG_DECILE_ERRORS_SQL = """
+SELECT dataset, split, stage, decile, count(*) AS n_examples, count(*) FILTER (WHERE NOT ok) AS n_wrong,
+       avg((NOT ok)::INTEGER) AS error_rate, min(vog) AS min_vog, max(vog) AS max_vog
+FROM (SELECT *, (ntile(10) OVER (PARTITION BY dataset, split, stage ORDER BY vog, example_id, ok))::INTEGER AS decile
+      FROM (SELECT *, coalesce(pred = label, false) AS ok FROM difficulty_scores WHERE vog IS NOT NULL AND NOT isnan(vog)))
+GROUP BY ALL
+"""
+
+EXAMPLE_LEARNING_HISTORY_SQL = """
+WITH s AS (SELECT dataset, split, example_id, stage, bool_and(coalesce(pred = label, false)) AS ok FROM difficulty_scores GROUP BY ALL),
+n AS (SELECT *, lead(ok) OVER e AS next_ok, bool_and(ok) OVER (e ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS for_good
+      FROM s WINDOW e AS (PARTITION BY dataset, split, example_id ORDER BY stage))
+SELECT dataset, split, example_id, count(*)::INTEGER AS n_stages, (count(*) FILTER (WHERE ok))::INTEGER AS n_right,
+       min(stage) FILTER (WHERE for_good) AS learned_stage, (count(*) FILTER (WHERE ok AND NOT next_ok))::INTEGER AS n_forgotten
+FROM n GROUP BY ALL
+"""

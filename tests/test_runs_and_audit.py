@@ -120,6 +120,8 @@ def test_vog_scores_brute_force(spark):
     (PA, "vog_class_audit", PA.VOG_CLASS_AUDIT_SQL),
     (PA, "vog_rank_extremes", PA.VOG_RANK_EXTREMES_SQL),
     (PA, "gradient_vog_audit", PA.GRADIENT_VOG_AUDIT_SQL),
+    (PA, "vog_decile_errors", PA.VOG_DECILE_ERRORS_SQL),
+    (PA, "example_learning_history", PA.EXAMPLE_LEARNING_HISTORY_SQL),
 ])
 @pytest.mark.parametrize("where", ["0.01", "odd"])
 def test_matches_sql(spark, module, name, sql, where):
@@ -134,3 +136,19 @@ def test_report_writes_per_run(spark, tmp_out):
     assert text.count() == PR.epoch_summary(spark, d).count()
     PR.training_log_report(spark, d, tmp_out)
     assert spark.read.parquet(f"{tmp_out}/training_log_report").select("run_id").distinct().count() >= 1
+
+
+def test_learning_history_of_known_examples(spark):
+    outcomes = {1: "rrr", 2: "www", 3: "rwr", 4: "wr.r", 5: "rww", 6: "rwrw"}  # right or wrong by stage, a dot is a missing stage
+    rows = [(None, "train", ex, stage, 1, 1 if mark == "r" else 0) for ex, marks in outcomes.items() for stage, mark in enumerate(marks) if mark != "."]
+    df = spark.createDataFrame(rows, "dataset string, split string, example_id long, stage int, label int, pred int")
+    got = {r["example_id"]: tuple(r)[3:] for r in A.learning_history(df).collect()}
+    assert got == {1: (3, 3, 0, 0), 2: (3, 0, None, 0), 3: (3, 2, 2, 1), 4: (3, 2, 1, 0), 5: (3, 1, None, 1), 6: (4, 2, None, 2)}
+
+
+def test_score_groups_differ_by_one_row_at_most(spark):
+    rows = [(g, i, float(i // 2), 1, int(i < 9)) for g in (None, "x") for i in range(13)] + [("x", 99, float("nan"), 1, 1), ("x", 98, None, 1, 1)]
+    df = spark.createDataFrame(rows, "dataset string, example_id long, vog double, label int, pred int")
+    got = A.error_by_score_group(df, ["dataset"]).orderBy("dataset", "decile").collect()
+    assert [r["n_examples"] for r in got] == [2, 2, 2, 1, 1, 1, 1, 1, 1, 1] * 2
+    assert [r["n_wrong"] for r in got[:10]] == [0] * 6 + [1] * 4 and got[0]["max_vog"] == 0.0
