@@ -9,6 +9,8 @@ import oracle
 from quarry.functions.png import decode_png, encode_png
 from quarry.operators import images as I
 from quarry.plans import baskets, runs
+from quarry.plans import images as plans
+from quarry.sources.tables import SCHEMAS
 from quarry.streaming import jobs as S
 
 
@@ -109,3 +111,24 @@ def test_epoch_stream_equals_batch(spark):
     got = S.epoch_metrics_stream(spark, src)
     oracle.assert_same(got, oracle.duck(d), runs.EPOCH_SUMMARY_SQL)
     oracle.assert_same(S.epoch_metrics_stream(spark, d), oracle.duck(d), runs.EPOCH_SUMMARY_SQL)  # one file
+
+
+def _image_folder(spark, folder):
+    """Six pictures and a catalogue record for each, made up for the tests."""
+    rng = np.random.default_rng(3)
+    files = [(f"/x/{k}.png", None, 1, encode_png(rng.integers(0, 256, size=(3 + k, 4, 3), dtype=np.uint8))) for k in range(6)]
+    spark.createDataFrame(files, SCHEMAS["product_images"]).write.parquet(f"{folder}/product_images.parquet")
+    records = [(k, "shoes", f"p{k}", f"red shoe {k}", ["made up"] * 7, ["http://made.up"] * 7, f"{k}.png") for k in range(6)]
+    names = ["record_no", "category", "product_id", "title", "description", "image_url", "file_name"]
+    rows = spark.createDataFrame([dict(zip(names, r)) for r in records], SCHEMAS["product_records"])
+    rows.write.parquet(f"{folder}/product_records.parquet")
+    return folder
+
+
+def test_training_examples_join_files_and_not_tensors(spark, tmp_out):
+    examples = plans.caption_training_examples(spark, _image_folder(spark, tmp_out))
+    rows = examples.collect()
+    assert sorted(r["record_no"] for r in rows) == list(range(6)) and all(len(r["pixels"]) == 3 * 320 * 320 for r in rows)
+    assert all((r["caption_text"] == f"red shoe {r['record_no']}") == (r["split"] == "test") for r in rows)
+    after_resizing = examples._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
+    assert "Join" not in after_resizing
