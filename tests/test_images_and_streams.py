@@ -1,4 +1,5 @@
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -132,3 +133,13 @@ def test_training_examples_join_files_and_not_tensors(spark, tmp_out):
     assert all((r["caption_text"] == f"red shoe {r['record_no']}") == (r["split"] == "test") for r in rows)
     after_resizing = examples._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
     assert "Join" not in after_resizing
+
+
+@pytest.mark.parametrize("job", [
+    plans.image_custom_transform,
+])
+def test_images_are_decoded_once_and_in_pieces(spark, tmp_out, monkeypatch, job):
+    """An Arrow UDF would hold the pixels of a whole batch of files, and a filter on its result would run it again."""
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: df)
+    plan = job(spark, _image_folder(spark, tmp_out))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_decode(" not in plan and len(re.findall(r"MapInArrow run\(path#\d+, file_name#\d+, content#\d+\)", plan)) == 1
