@@ -138,6 +138,7 @@ def test_training_examples_join_files_and_not_tensors(spark, tmp_out):
 @pytest.mark.parametrize("job", [
     plans.image_custom_transform,
     plans.image_normalize,
+    plans.catalog_image_audit,
 ])
 def test_images_are_decoded_once_and_in_pieces(spark, tmp_out, monkeypatch, job):
     """An Arrow UDF would hold the pixels of a whole batch of files, and a filter on its result would run it again."""
