@@ -140,6 +140,7 @@ def test_training_examples_join_files_and_not_tensors(spark, tmp_out):
     plans.image_normalize,
     plans.catalog_image_audit,
     plans.image_feature_scoring,
+    plans.image_restore,
 ])
 def test_images_are_decoded_once_and_in_pieces(spark, tmp_out, monkeypatch, job):
     """An Arrow UDF would hold the pixels of a whole batch of files, and a filter on its result would run it again."""
