@@ -142,6 +142,7 @@ def test_training_examples_join_files_and_not_tensors(spark, tmp_out):
     plans.image_feature_scoring,
     plans.image_restore,
     plans.image_decode,
+    plans.image_augment,
 ])
 def test_images_are_decoded_once_and_in_pieces(spark, tmp_out, monkeypatch, job):
     """An Arrow UDF would hold the pixels of a whole batch of files, and a filter on its result would run it again."""
