@@ -13,6 +13,7 @@ from quarry.plans import baskets, runs
 from quarry.plans import images as plans
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming import jobs as S
+from quarry.streaming import tables as V
 
 
 def _images(spark):
@@ -90,7 +91,7 @@ def test_dictionary_stream_equals_batch_and_resumes(spark):
     d = oracle.sf_dir("0.01")
     src = _split_copy(spark, d, "invoice_lines", 3)
     state = tempfile.mkdtemp(prefix="run-state-")
-    S.item_dictionary_stream(spark, src, state)
+    S.item_dictionary_stream(spark, src, state, files_per_batch=1)
     # a file arriving later is picked up by a restart with the same state folder
     extra = spark.read.parquet(os.path.join(src, "invoice_lines.parquet", "invoice_lines_0.parquet")).withColumn(
         "line_no", F.col("line_no") + 10_000_000).withColumn("description", F.lit("LATER"))
@@ -99,7 +100,7 @@ def test_dictionary_stream_equals_batch_and_resumes(spark):
     for f in os.listdir(folder):
         if f.endswith(".parquet"):
             os.rename(os.path.join(folder, f), os.path.join(src, "invoice_lines.parquet", "invoice_lines_9.parquet"))
-    got = {r["stock_code"]: r["description"] for r in S.item_dictionary_stream(spark, src, state).collect()}
+    got = {r["stock_code"]: r["description"] for r in S.item_dictionary_stream(spark, src, state, files_per_batch=1).collect()}
     batch = {r["stock_code"]: r["description"] for r in baskets.item_dictionary(spark, d).collect()}
     late = {r["stock_code"] for r in extra.collect()}
     assert set(got) == set(batch)
@@ -109,7 +110,7 @@ def test_dictionary_stream_equals_batch_and_resumes(spark):
 def test_epoch_stream_equals_batch(spark):
     d = oracle.sf_dir("0.01")
     src = _split_copy(spark, d, "train_log_lines", 3)
-    got = S.epoch_metrics_stream(spark, src)
+    got = S.epoch_metrics_stream(spark, src, files_per_batch=1)
     oracle.assert_same(got, oracle.duck(d), runs.EPOCH_SUMMARY_SQL)
     oracle.assert_same(S.epoch_metrics_stream(spark, d), oracle.duck(d), runs.EPOCH_SUMMARY_SQL)  # one file
 
@@ -149,3 +150,12 @@ def test_images_are_decoded_once_and_in_pieces(spark, tmp_out, monkeypatch, job)
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: df)
     plan = job(spark, _image_folder(spark, tmp_out))._jdf.queryExecution().optimizedPlan().toString()
     assert "_decode(" not in plan and len(re.findall(r"MapInArrow run\(path#\d+, file_name#\d+, content#\d+\)", plan)) == 1
+
+
+@pytest.mark.parametrize("table, job, stored", [
+    ("invoice_lines", S.item_dictionary_stream, "dictionary"),
+])
+def test_waiting_files_share_a_batch(spark, table, job, stored):
+    src, state = _split_copy(spark, oracle.sf_dir("0.001"), table, 3), tempfile.mkdtemp(prefix="run-state-")
+    job(spark, src, state)
+    assert V.versions(spark, f"{state}/{stored}") == [0]
