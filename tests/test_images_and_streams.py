@@ -154,6 +154,7 @@ def test_images_are_decoded_once_and_in_pieces(spark, tmp_out, monkeypatch, job)
 
 @pytest.mark.parametrize("table, job, stored", [
     ("invoice_lines", S.item_dictionary_stream, "dictionary"),
+    ("train_log_lines", S.epoch_metrics_stream, "summary"),
 ])
 def test_waiting_files_share_a_batch(spark, table, job, stored):
     src, state = _split_copy(spark, oracle.sf_dir("0.001"), table, 3), tempfile.mkdtemp(prefix="run-state-")
