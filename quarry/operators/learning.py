@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import below_fraction, seeded_hash
+from quarry.operators.neighbours import nearest_rows
 from quarry.operators.ordering import dense_ids
 from quarry.session import conf_overrides
 
@@ -160,74 +161,17 @@ def rmse(actual: Column, predicted: Column) -> Column:
 
 # ----------------------------------------------------------------------------- nearest neighbours
 
-def _sq_distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
-    total = None
-    for x, y in zip(a, b):
-        d = (x - y) * (x - y)
-        total = d if total is None else total + d
-    return total
-
-
 def knn_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int,
-                   qkey: Sequence[str], tkey: Sequence[str], target: str, group: Sequence[str] = (),
-                   start_rows_per_band: int = 32) -> DataFrame:
+                   qkey: Sequence[str], tkey: Sequence[str], target: str, group: Sequence[str] = ()) -> DataFrame:
     """The ``k`` nearest training rows of every query (Euclidean, ties by ``tkey``), per ``group``.
 
-    Candidates come from a band join on the distance to a pivot (the training mean):
-    by the triangle inequality a row at distance d from a query differs from it by at
-    most d in that key, so the bands next to the query's band hold every row closer
-    than the band width. A query is settled once its k-th distance is within the band
-    width (or its group has no more rows); the others retry with four times wider
-    bands. Returns ``*group, *qkey, rank, <target>`` with ranks 1..k.
+    Returns ``*group, *qkey, rank, <target>`` with ranks 1..k, or fewer if the group has fewer rows.
     """
-    group = list(group)
-    qf = [f"_q_{c}" for c in features]
-    tf = [f"_t_{c}" for c in features]
-    means = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features]).first()
-    pivot = [F.lit(float(means[c] or 0.0)) for c in features]
-    q = queries.select(*group, *qkey, *[F.col(c).cast("double").alias(a) for c, a in zip(features, qf)])
-    q = q.withColumn("_key", F.sqrt(_sq_distance([F.col(a) for a in qf], pivot)))
-    t = train.select(*group, *[F.col(c).alias(f"_tk_{c}") for c in tkey], F.col(target).alias("_target"),
-                     *[F.col(c).cast("double").alias(a) for c, a in zip(features, tf)])
-    t = t.withColumn("_key", F.sqrt(_sq_distance([F.col(a) for a in tf], pivot))).persist()
-    stats = t.agg(F.count(F.lit(1)).alias("n"), F.min("_key").alias("lo"), F.max("_key").alias("hi")).first()
-    n_train = stats["n"] or 0
-    group_sizes = t.groupBy(*group).agg(F.count(F.lit(1)).alias("_group_n")) if group else None
-    spread = (stats["hi"] or 0.0) - (stats["lo"] or 0.0)
-    width = spread * max(start_rows_per_band, 2 * k) / max(n_train, 1) or 1.0
-    pending = q.persist()
-    settled = []
-    while True:
-        qb = pending.withColumn("_band", F.explode(F.sequence(
-            F.floor(F.col("_key") / width).cast("long") - 1, F.floor(F.col("_key") / width).cast("long") + 1)))
-        tb = t.withColumn("_band", F.floor(F.col("_key") / width).cast("long"))
-        cand = (qb.join(tb.drop("_key"), [*group, "_band"])
-                .select(*group, *qkey, F.col("_key"), *[F.col(f"_tk_{c}") for c in tkey], "_target",
-                        _sq_distance([F.col(a) for a in qf], [F.col(b) for b in tf]).alias("_d2")))
-        w = Window.partitionBy(*group, *qkey).orderBy("_d2", *[f"_tk_{c}" for c in tkey])
-        ranked = (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                  .withColumn("_kth", F.max("_d2").over(Window.partitionBy(*group, *qkey)))
-                  .withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy(*group, *qkey))))
-        if group:
-            ranked = ranked.join(group_sizes, group)
-            complete = F.col("_found") >= F.least(F.lit(k), F.col("_group_n"))
-        else:
-            complete = F.col("_found") >= F.lit(min(k, n_train))
-        ok = complete & ((F.col("_kth") <= F.lit(width * width)) |
-                         (F.col("_found") >= (F.col("_group_n") if group else F.lit(n_train))))
-        ranked = ranked.withColumn("_ok", ok).checkpoint(eager=True)
-        done = ranked.where("_ok").select(*group, *qkey, F.col("rank").cast("int"), F.col("_target").alias(target))
-        settled.append(done)
-        finished = ranked.where("_ok").select(*group, *qkey).distinct()
-        pending = pending.join(finished, [*group, *qkey], "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        width *= 4.0
-    t.unpersist()
-    out = settled[0]
-    for extra in settled[1:]:
-        out = out.unionByName(extra)
-    return out
+    keys = [*group, *qkey]
+    blocks = nearest_rows(queries, train, features, k, qkey, tkey, target, group)
+    nearest = blocks.groupBy(*keys).agg(F.slice(F.array_sort(F.flatten(F.collect_list("nearest"))), 1, k).alias("nearest"))
+    ranked = nearest.select(*keys, F.posexplode("nearest").alias("place", "row"))
+    return ranked.select(*keys, (F.col("place") + 1).alias("rank"), F.col("row._target").alias(target))
 
 
 def hashed_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int, qkey: Sequence[str],

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from quarry.operators import learning as L
+from quarry.operators import neighbours
 from quarry.plans import learning as P
 
 
@@ -167,3 +168,24 @@ def test_hashed_neighbours_of_few_rows_are_exact(spark):
     df = spark.createDataFrame([(i, float(i * i), float(i)) for i in range(12)], "id int, a double, t double")
     found = L.hashed_neighbours(df.where("id = 0"), df.where("id > 0"), ["a"], 3, ["id"], ["id"], "t")
     assert sorted((r["rank"], r["t"]) for r in found.collect()) == [(1, 1.0), (2, 2.0), (3, 3.0)]
+
+
+def test_neighbours_of_many_blocks_equal_brute_force(spark, monkeypatch):
+    for name, size in {"QUERY_BLOCK": 60, "TRAIN_BLOCK": 90, "CHUNK": 16, "TILE": 32}.items():
+        monkeypatch.setattr(neighbours, name, size)
+    points = np.round(np.random.default_rng(5).normal(size=(400, 3)) * [40, 4, 1])  # coarse values make distance ties common
+    rows = [(i % 2, i, *map(float, p)) for i, p in enumerate(points)]
+    df = spark.createDataFrame([*rows, (0, 999, None, 1.0, 1.0)], "part int, id int, a double, b double, c double")
+    found = L.knn_neighbours(df, df.withColumn("t", F.col("id").cast("double")), ["a", "b", "c"], 7, ["id"], ["id"], "t", ["part"])
+    got = {(r["id"], r["rank"]): r["t"] for r in found.collect()}
+    assert len(got) == 400 * 7
+    for i, point in enumerate(points):
+        same = np.arange(i % 2, 400, 2)
+        nearest = same[np.argsort(((points[same] - point) ** 2).sum(axis=1), kind="stable")[:7]]
+        assert [got[i, rank] for rank in range(1, 8)] == nearest.tolist()
+
+
+def test_neighbour_search_exchanges_no_pairs_of_rows(spark):
+    df = spark.range(3000).select("id", (F.col("id") % 10).cast("double").alias("a"), F.col("id").cast("double").alias("t"))
+    blocks = neighbours.nearest_rows(df, df, ["a"], 3, ["id"], ["id"], "t")
+    assert blocks.count() == 3000 and blocks.agg(F.max(F.size("nearest"))).first()[0] == 3
