@@ -13,7 +13,7 @@ import random
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import below_fraction, seeded_hash
@@ -196,14 +196,13 @@ def hashed_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[s
     rng = random.Random(seed)
     places = [f"_place_{i}" for i in range(tables * width)]
 
-    def placed(df: DataFrame, keys: Sequence[str], prefix: str, *more: Column) -> DataFrame:
-        values = [F.col(c).cast("double") for c in features]
+    def placed(df: DataFrame, *columns: str) -> DataFrame:
         rng.seed(seed)
-        along = [reduce(operator.add, [F.lit(rng.gauss(0, 1)) * v for v in values]).alias(p) for p in places]
-        return df.select(*[F.col(c).alias(prefix + c) for c in keys], F.array(*values).alias(prefix + "at"), *more, *along)
+        along = [reduce(operator.add, [F.lit(rng.gauss(0, 1)) * F.col(c).cast("double") for c in features]).alias(p) for p in places]
+        return df.select(*dict.fromkeys(columns), *along)
 
-    t = placed(train, tkey, "_t_", F.col(target).alias("_target"))
-    t = t.groupBy(t.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies")).checkpoint()
+    t = placed(train, *tkey, *features, target)
+    t = t.groupBy(t.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies")).withColumn("_row", F.struct(F.col(target).alias("target"), F.col("_copies").alias("copies"))).checkpoint()
     buckets = QuantileDiscretizer(inputCols=places, outputCols=[p + "_cut" for p in places], numBuckets=cuts,
                                   relativeError=0.1 / cuts, handleInvalid="keep").fit(t)
 
@@ -211,14 +210,12 @@ def hashed_neighbours(queries: DataFrame, train: DataFrame, features: Sequence[s
         of_table = [F.xxhash64(F.lit(i), *[F.col(p + "_cut") for p in places[i * width:(i + 1) * width]]) for i in range(tables)]
         return buckets.transform(df).withColumn("_bucket", F.explode(F.array(*of_table))).drop(*places, *[p + "_cut" for p in places])
 
-    q_keys, t_keys = ["_q_" + c for c in qkey], ["_t_" + c for c in tkey]
-    apart = F.aggregate(F.zip_with("_q_at", "_t_at", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, d: total + d)
-    met = (hashed(placed(queries, qkey, "_q_")).join(hashed(t), "_bucket")
-           .select(*q_keys, *t_keys, apart.alias("_d2"), F.col("_target").alias(target), "_copies").distinct()
-           .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))))
-    nearest = Window.partitionBy(*q_keys).orderBy("_d2", *t_keys)
-    found = (met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-             .select(*[F.col("_q_" + c).alias(c) for c in qkey], "rank", target).checkpoint())
+    # only the nearest rows of each bucket leave it, since the nearest of all are among them
+    met = nearest_rows(hashed(placed(queries, *qkey, *features)), hashed(t), features, k, qkey, tkey, "_row", ["_bucket"])
+    nearest = met.groupBy(*qkey).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("nearest")))).alias("nearest"))
+    targets = F.flatten(F.transform("nearest", lambda r: F.array_repeat(r["_target"]["target"], r["_target"]["copies"])))
+    found = (nearest.select(*qkey, F.posexplode(F.slice(targets, 1, k)).alias("_place", target))
+             .select(*qkey, (F.col("_place") + 1).alias("rank"), target).checkpoint())
     short = queries.join(found.where(F.col("rank") == k), list(qkey), "left_anti").checkpoint()
     if short.isEmpty():
         return found
