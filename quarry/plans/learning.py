@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import traceback
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import boosting
 from quarry.operators import learning as L
+from quarry.operators.neighbours import nearest_rows
 from quarry.sources.tables import HEALTH_MEASURES, read_table
 
 NOTE_FEATURES = ["variance", "skewness", "curtosis", "entropy"]
@@ -237,26 +238,22 @@ def _train_folds(health: DataFrame) -> DataFrame:
 
 def _cv_rmse(folds: DataFrame, ks) -> DataFrame:
     """Per fold and k: RMSE over fitting rows (predicted from them, self included) and held-out rows."""
-    kmax = max(ks)
-    # queries: every train row once per fold model; candidates: rows outside that fold
-    queries = folds.withColumn("model_fold", F.explode(F.sequence(F.lit(1), F.lit(N_FOLDS))))
-    fit_rows = queries.where(F.col("fold") != F.col("model_fold"))
-    neigh = L.knn_neighbours(queries, fit_rows, HEALTH_MEASURES, kmax, ["country", "year"], ["country", "year"],
-                             TARGET, group=["model_fold"])
-    pred = L.predict_from_neighbours(neigh, ["model_fold", "country", "year"], TARGET, ks)
-    joined = pred.join(queries.select("model_fold", "country", "year", "fold", TARGET),
-                       ["model_fold", "country", "year"])
+    key, every_fold = ["country", "year"], F.explode(F.sequence(F.lit(1), F.lit(N_FOLDS)))
+    # each row meets each fold once; the model of a fold takes the nearest rows of all other folds
+    parts = nearest_rows(folds.withColumn("part", every_fold), folds.withColumn("part", F.col("fold")), HEALTH_MEASURES, max(ks), key, key, TARGET, ["part"])
+    met = parts.groupBy(*key).agg(F.collect_list(F.struct("part", "nearest")).alias("parts")).join(folds.select(*key, "fold", TARGET), key)
+    others = F.filter("parts", lambda p: p["part"] != F.col("model_fold"))
+    nearest = F.slice(F.array_sort(F.flatten(F.transform(others, lambda p: p["nearest"]))), 1, max(ks))
+    models = met.withColumn("model_fold", every_fold).select("model_fold", "fold", TARGET, F.transform(nearest, lambda r: r["_target"]).alias("targets")).where("size(targets) > 0")
     held = F.col("fold") == F.col("model_fold")
-    out = []
-    for k in ks:
-        out.append(joined.groupBy("model_fold").agg(
-            F.sqrt(F.avg(F.when(~held, F.pow(F.col(TARGET) - F.col(f"pred_{k}"), 2)))).alias("train_rmse"),
-            F.sqrt(F.avg(F.when(held, F.pow(F.col(TARGET) - F.col(f"pred_{k}"), 2)))).alias("valid_rmse"))
-            .select(F.lit(k).cast("int").alias("k"), F.col("model_fold").alias("fold"), "train_rmse", "valid_rmse"))
-    result = out[0]
-    for extra in out[1:]:
-        result = result.unionByName(extra)
-    return result
+
+    def errors(k: int) -> Column:
+        first = F.slice("targets", 1, k)
+        off = F.pow(F.col(TARGET) - F.aggregate(first, F.lit(0.0), lambda total, y: total + y) / F.size(first), 2)
+        return F.struct(F.lit(k).cast("int").alias("k"), F.sqrt(F.avg(F.when(~held, off))).alias("train_rmse"), F.sqrt(F.avg(F.when(held, off))).alias("valid_rmse"))
+
+    scored = models.groupBy(F.col("model_fold").alias("fold")).agg(F.array(*[errors(k) for k in ks]).alias("scores"))
+    return scored.select("fold", F.explode("scores").alias("s")).select("s.k", "fold", "s.train_rmse", "s.valid_rmse")
 
 
 def knn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
