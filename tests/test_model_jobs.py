@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
 from quarry.plans import learning as P
+from quarry.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +59,25 @@ def test_library_logistic_scores_as_newton_steps_do(spark):
     f1 = lambda rows: 2 * (found & (y == 1))[rows].sum() / (2 * (found & (y == 1))[rows].sum() + (found != (y == 1))[rows].sum())
     got = {r["split"]: (r["n_rows"], r["f1"]) for r in P.banknote_library_logistic(spark, data_dir).collect()}
     assert got == {"train": (train.sum(), pytest.approx(f1(train), abs=0.005)), "test": ((~train).sum(), pytest.approx(f1(~train), abs=0.005))}
+
+
+@pytest.fixture(scope="module")
+def small_health(spark, tmp_path_factory):
+    """A folder with a table of invented measures in which few neighbours predict worse than many."""
+    folder, rng = str(tmp_path_factory.mktemp("health")), np.random.default_rng(4)
+    rows = []
+    for i in range(360):
+        values = [int(v) for v in rng.integers(0, 60, len(P.HEALTH_MEASURES))]
+        rows.append((f"c{i % 40}", 2000 + i // 40, "Developing", *values, float(sum(values) / 20 + rng.normal() * 4)))
+    table = spark.createDataFrame(rows, ["country", "year", "status", *P.HEALTH_MEASURES, P.TARGET])
+    table.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["country_health"]]).write.parquet(f"{folder}/country_health.parquet")
+    return folder
+
+
+def test_cross_validation_summary_averages_the_folds(spark, small_health):
+    folds = P.knn_cross_validation(spark, small_health).toPandas()
+    assert len(folds) == len(P.CV_KS) * P.N_FOLDS
+    for row in P.knn_cv_summary(spark, small_health).collect():
+        of_k = folds[folds["k"] == row["k"]]
+        want = of_k["train_rmse"].mean(), of_k["valid_rmse"].mean(), of_k["valid_rmse"].std(ddof=0)
+        assert (row["mean_train_rmse"], row["mean_valid_rmse"], row["std_valid_rmse"]) == pytest.approx(want)
