@@ -81,3 +81,20 @@ def test_cross_validation_summary_averages_the_folds(spark, small_health):
         of_k = folds[folds["k"] == row["k"]]
         want = of_k["train_rmse"].mean(), of_k["valid_rmse"].mean(), of_k["valid_rmse"].std(ddof=0)
         assert (row["mean_train_rmse"], row["mean_valid_rmse"], row["std_valid_rmse"]) == pytest.approx(want)
+
+
+def test_grid_search_picks_the_best_neighbour_count(spark, small_health):
+    rows = spark.read.parquet(f"{small_health}/country_health.parquet").join(P.health_train_test_split(spark, small_health), ["country", "year"]).toPandas()
+    rows = rows.sort_values(["country", "year"])  # in this order a stable sort settles ties
+    x, y, train = rows[P.HEALTH_MEASURES].to_numpy(float), rows[P.TARGET].to_numpy(float), (rows["split"] == "train").to_numpy()
+
+    def predicted(queries, fit, k):
+        return np.array([y[fit[np.argsort(((x[fit] - x[q]) ** 2).sum(axis=1), kind="stable")[:k]]].mean() for q in queries])
+
+    places = np.flatnonzero(train)
+    folds = np.array_split(places[np.argsort(rows["h"].to_numpy()[places], kind="stable")], P.N_FOLDS)
+    error = lambda queries, fit, k: np.sqrt(((y[queries] - predicted(queries, np.sort(fit), k)) ** 2).mean())
+    valid = {k: np.mean([error(fold, np.setdiff1d(places, fold), k) for fold in folds]) for k in P.GRID_KS}
+    best = min(valid, key=lambda k: (valid[k], k))
+    got = P.knn_grid_search(spark, small_health).first()
+    assert tuple(got) == (best, pytest.approx(valid[best]), pytest.approx(error(np.flatnonzero(~train), places, best)))
