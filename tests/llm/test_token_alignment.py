@@ -5,6 +5,7 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -92,3 +93,16 @@ def test_empty_table_and_null_ids(spark, files):
     assert token_alignment.align_tokens(empty, *files).count() == 0
     got = token_alignment.align_tokens(spark.createDataFrame([(None, "one"), (None, None)], "doc_id long, text string"), *files).collect()
     assert sorted(r["n_groups"] for r in got) == [0, 1]
+
+
+def test_known_stretches_are_not_tokenized_again(files, monkeypatch):
+    pair, nothing = token_alignment.TokenizerPair(*files), token_alignment._STRETCH.empty_table()
+    texts, ids = pa.array(["one two  three", "é one", " ", None, "two"]), pa.array(range(5))
+    want, known = token_alignment.chunk_links(pair, nothing, ids, texts)
+    asked, align = [], pair.align
+    monkeypatch.setattr(pair, "align", lambda some: asked.extend(some) or align(some))
+    again, _ = token_alignment.chunk_links(pair, known, ids, texts)
+    more, _ = token_alignment.chunk_links(pair, known, pa.array([5]), pa.array(["one four"]))
+    assert asked == ["four"]
+    assert {k: list(map(str, v)) for k, v in again.items()} == {k: list(map(str, v)) for k, v in want.items()}
+    assert more["n_a"][0] == len(pair.a.encode(" one four", add_special_tokens=False).ids)
