@@ -109,6 +109,18 @@ def word_frequencies(texts: DataFrame, bitmap) -> DataFrame:
     return texts.select("text").mapInPandas(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
+def texts_with(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` that may have a row in ``found`` (by ``text_key`` and ``doc_id``), so that few texts are exchanged."""
+    key = F.xxhash64("text_key", "doc_id")
+    bits = keyed.sparkSession.sparkContext.broadcast(_bitmap(found.select(key.alias("hash"))))
+
+    @F.pandas_udf("boolean")
+    def held(hashes: pd.Series) -> pd.Series:
+        return pd.Series(_held(bits.value, hashes.to_numpy().view(np.uint64)))
+
+    return keyed.where(held(key))
+
+
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Test items found in documents.
@@ -183,7 +195,8 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
             out = pd.DataFrame(rows, columns=["doc_id", "text_key", "item_id", "score", "start_word", "end_word"])
             yield out.astype({"doc_id": "Int64"})
 
-    wanted = keyed.join(found, keyed["text_key"].eqNullSafe(found["text_key"]) & keyed["doc_id"].eqNullSafe(found["doc_id"])).select(
+    # the hits grow with the documents and are larger than their compressed files, so they are never broadcast
+    wanted = texts_with(keyed, found).join(found.hint("merge"), keyed["text_key"].eqNullSafe(found["text_key"]) & keyed["doc_id"].eqNullSafe(found["doc_id"])).select(
         keyed["doc_id"], keyed["text_key"], "text", "item_id", "stretches").join(lengths, "item_id")
     return (wanted.mapInPandas(score, "doc_id long, text_key binary, item_id long, score double, start_word long, end_word long")
             .where(F.col("score") >= threshold).dropDuplicates(["doc_id", "text_key", "item_id"]))

@@ -129,6 +129,13 @@ def test_leaks_in_small_tables_and_widespread_leaks(spark):
     assert found(many) == {(k, k % 3 + 1) for k in range(90) if k % 3 < 2}
 
 
+def test_only_texts_with_seeds_go_on_to_the_alignment(spark):
+    keyed = spark.range(3000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.unhex(F.md5(F.col("id").cast("string").cast("binary"))).alias("text_key"))
+    found = keyed.where("doc_id is null or doc_id % 1000 = 7")
+    left = {r["doc_id"] for r in decontamination.texts_with(keyed, found).collect()}
+    assert {None, 7, 1007, 2007} <= left and len(left) < 10
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(6)
     rows = []
