@@ -1,9 +1,11 @@
 """Groups of nodes that can reach each other in a directed graph.
 
-Two-way edges are contracted first, which leaves few nodes in a road network. In the rest, the
-smallest node that reaches a node, and among the nodes with the same one the smallest that it
-reaches, are spread along the edges. Where both are the same, that node is mutually reachable.
-Edges between nodes that differ in either can't lie inside a group, so the others go on with fewer.
+Two-way edges are contracted first, which leaves few nodes in a road network. Each step merges
+every node with a neighbour, so the steps grow with the logarithm of the nodes and not with the
+length of the ways between them. In the rest, the smallest node that reaches a node, and among the
+nodes with the same one the smallest that it reaches, are spread along the edges. Where both are
+the same, that node is mutually reachable. Edges between nodes that differ in either can't lie
+inside a group, so the others go on with fewer.
 """
 
 from __future__ import annotations
@@ -16,6 +18,40 @@ from pyspark.sql import functions as F
 from quarry.session import scratch_path
 
 
+def smallest_connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(``node``, ``label``): the smallest node that ``links`` connect to each of ``nodes``, itself included.
+
+    ``links`` (``src``, ``dst``) hold every pair in both directions and none of a node with itself.
+    Every node joins its smallest neighbour. That makes trees whose root is their smallest node,
+    and the links between different trees go on with the roots.
+    """
+    spark, folder = nodes.sparkSession, scratch_path(nodes.sparkSession, "connected")
+    levels = []
+    while not links.isEmpty():
+        near = links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("up")).checkpoint()
+        # of two nodes that chose each other, the smaller one is the root
+        root = (F.col("back") == F.col("node")) & (F.col("node") < F.col("up"))
+        trees = near.join(near.toDF("up", "back"), "up").select("node", F.when(root, F.col("node")).otherwise(F.col("up")).alias("label"))
+        for k in itertools.count():
+            path = f"{folder}/{len(levels)}-{k}"
+            higher = trees.join(trees.toDF("label", "above"), "label").select("node", F.col("above").alias("label"), (F.col("above") != F.col("label")).alias("moved"))
+            higher.write.parquet(path)
+            higher = spark.read.schema("node long, label long, moved boolean").parquet(path)
+            trees = higher.select("node", "label")
+            if higher.where("moved").isEmpty():
+                break
+        levels.append(trees)
+        links = (links.join(trees.toDF("src", "a"), "src").join(trees.toDF("dst", "b"), "dst").where("a != b")
+                 .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint())
+    # from the last and smallest level back, so that no join has a key that most nodes share
+    if not levels:
+        return nodes.select("node", F.col("node").alias("label"))
+    whole = levels.pop()
+    while levels:
+        whole = levels.pop().join(whole.toDF("label", "root"), "label", "left").select("node", F.coalesce("root", "label").alias("label"))
+    return nodes.join(whole, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
 def smallest_reaching(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(``node``, ``label``): the smallest node from which each of ``nodes`` can be reached, itself included.
 
@@ -45,7 +81,7 @@ def mutually_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     nodes, edges = nodes.select("node").distinct().checkpoint(), edges.select("src", "dst").where("src != dst").distinct().checkpoint()
     both_ways = edges.join(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_semi")
-    blocks = smallest_reaching(nodes, both_ways)
+    blocks = smallest_connected(nodes, both_ways).checkpoint()
 
     def between(edges: DataFrame, sides: DataFrame) -> DataFrame:
         """Edges with the labels of both ends; ``sides`` has node and label."""

@@ -37,6 +37,21 @@ def test_groups_match_search_from_every_node(spark, seed, n, m):
     assert got == {v: (min(g), len(g)) for v, g in groups.items()}
 
 
+def test_long_two_way_road_takes_few_steps(spark):
+    # the smallest node is at one end, and every other node has a smaller one on its far side
+    n, context = 150, spark.sparkContext
+    road = [0, *range(n - 1, 0, -1)]
+    ways = [*zip(road, road[1:]), *zip(road[1:], road)]
+    nodes, edges = spark.createDataFrame([(v,) for v in road], "node long"), spark.createDataFrame(ways, "src long, dst long")
+    context.setJobGroup("long-road", "groups of one long road")
+    try:
+        got = mutually_reachable(nodes, edges).collect()
+        jobs = len(context.statusTracker().getJobIdsForGroup("long-road"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(r) for r in got} == {(v, 0, n) for v in road} and jobs < n
+
+
 def test_two_way_roads_share_a_group(spark):
     d = oracle.sf_dir("0.001")
     groups = P.road_mutual_reachability(spark, d).checkpoint()
